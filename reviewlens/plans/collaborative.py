@@ -242,3 +242,12 @@ def build_numeric_training_set(spark: SparkSession, tables_dir: str) -> DataFram
         F.col("_item_long").cast("int").alias("item"),
         F.col("rating").cast("float").alias("rating"),
     )
+
+
+def incremental_interactions_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored interactions kept current by merging one landing day at a time."""
+    from reviewlens.operators import incremental
+
+    table = f"{dataset_root(spark, tables_dir)}/interactions_incremental"
+    incremental.merge_landing_days(_reviews(spark, tables_dir), table)
+    return incremental.current_interactions(spark, table)

@@ -211,3 +211,10 @@ def stored_item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     return fit_content_features(spark, tables_dir)
+
+
+def edition_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item ids grouped into editions linked by shared review titles."""
+    from reviewlens.operators.editions import edition_groups as groups
+
+    return groups(_reviews(spark, tables_dir))

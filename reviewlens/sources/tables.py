@@ -24,7 +24,7 @@ REVIEW_TEXT_COLUMNS = [
 
 BOOK_REVIEWS = T.StructType(
     [T.StructField(name, T.StringType()) for name in REVIEW_TEXT_COLUMNS]
-    + [T.StructField("landed_at", T.TimestampType())]
+    + [T.StructField("landed_at", T.TimestampNTZType())]
 )
 
 # Ten string fields of a raw review CSV record, in header order.
@@ -58,7 +58,7 @@ REC_REQUESTS = T.StructType(
         T.StructField("request_id", T.LongType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("liked_title", T.StringType()),
-        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
     ]
 )
 
