@@ -128,7 +128,8 @@ def encode_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests translated to the served model's user indexes; unknown users skipped."""
     bundle = served_bundle(spark, tables_dir)
     requests = read_table(spark, tables_dir, "rec_requests").select("request_id", "user_id")
-    return indexing.encode_ids(requests, "user_id", bundle.user_index, "user_index", on_unknown="skip")
+    encoded = indexing.encode_ids(requests, "user_id", bundle.user_index, "user_index", on_unknown="skip")
+    return encoded.select("request_id", "user_id", "user_index")
 
 
 def known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,3 +252,59 @@ def incremental_interactions_merge(spark: SparkSession, tables_dir: str) -> Data
     table = f"{dataset_root(spark, tables_dir)}/interactions_incremental"
     incremental.merge_landing_days(_reviews(spark, tables_dir), table)
     return incremental.current_interactions(spark, table)
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) for jobs with an exact answer ----
+
+_RATINGS_CTE = r"""
+parsed AS (
+  SELECT user_id, item_id, TRY_CAST(regexp_replace(score_raw, '^\s+|\s+$', '', 'g') AS DOUBLE) AS rating
+  FROM book_reviews),
+averaged AS (SELECT user_id, item_id, avg(rating) AS rating FROM parsed GROUP BY user_id, item_id),
+interactions AS (SELECT * FROM averaged WHERE user_id IS NOT NULL AND rating IS NOT NULL),
+activity AS (SELECT user_id, count(*) AS item_count FROM interactions GROUP BY user_id),
+ranked_users AS (
+  SELECT user_id, item_count, row_number() OVER (ORDER BY item_count DESC, user_id) AS rnk FROM activity),
+top_users AS (SELECT user_id, item_count, rnk FROM ranked_users WHERE rnk <= 100),
+kept AS (SELECT * FROM interactions WHERE user_id IN (SELECT user_id FROM top_users)),
+kept_users AS (
+  SELECT user_id, CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) - 1 AS INTEGER) AS user_index
+  FROM kept GROUP BY user_id),
+kept_items AS (
+  SELECT item_id, CAST(row_number() OVER (ORDER BY count(*) DESC, item_id) - 1 AS INTEGER) AS item_index
+  FROM kept GROUP BY item_id)
+"""
+
+BUILD_INTERACTIONS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM interactions"
+AVERAGE_DUPLICATE_RATINGS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM averaged"
+AUDIT_INCOMPLETE_ROWS_SQL = (
+    f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM averaged "
+    "WHERE user_id IS NULL OR item_id IS NULL OR rating IS NULL"
+)
+USER_ACTIVITY_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_count FROM activity"
+TOP_USERS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_count, CAST(rnk AS INTEGER) AS rank FROM top_users"
+RESTRICT_TO_TOP_USERS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM kept"
+BUILD_TRAINING_SET_SQL = f"""WITH {_RATINGS_CTE}
+SELECT k.user_id, k.item_id, k.rating, u.user_index, i.item_index
+FROM kept k JOIN kept_users u USING (user_id) JOIN kept_items i USING (item_id)"""
+FIT_ID_INDEX_SQL = f"""WITH {_RATINGS_CTE}
+SELECT 'user' AS kind, user_id AS label, CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) - 1 AS INTEGER) AS idx
+FROM interactions GROUP BY user_id
+UNION ALL
+SELECT 'item' AS kind, item_id AS label, CAST(row_number() OVER (ORDER BY count(*) DESC, item_id) - 1 AS INTEGER) AS idx
+FROM interactions GROUP BY item_id"""
+BUILD_NUMERIC_TRAINING_SET_SQL = f"""WITH {_RATINGS_CTE},
+all_users AS (
+  SELECT user_id, CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) - 1 AS INTEGER) AS user_index
+  FROM interactions GROUP BY user_id)
+SELECT u.user_index, CAST(TRY_CAST(i.item_id AS BIGINT) AS INTEGER) AS item, CAST(i.rating AS FLOAT) AS rating
+FROM interactions i JOIN all_users u USING (user_id)
+WHERE regexp_full_match(i.item_id, '[0-9]+') AND TRY_CAST(i.item_id AS BIGINT) <= 2147483647"""
+ENCODE_IDS_SQL = f"""WITH {_RATINGS_CTE}
+SELECT r.request_id, r.user_id, u.user_index FROM rec_requests r JOIN kept_users u ON r.user_id = u.user_id"""
+KNOWN_USERS_SQL = f"""WITH {_RATINGS_CTE}
+SELECT r.request_id, r.user_id, (u.user_id IS NOT NULL) AS known
+FROM rec_requests r LEFT JOIN kept_users u ON r.user_id = u.user_id"""
+INCREMENTAL_INTERACTIONS_SQL = f"""WITH {_RATINGS_CTE}
+SELECT user_id, item_id, avg(rating) AS rating, count(rating) AS rating_count
+FROM parsed WHERE user_id IS NOT NULL GROUP BY user_id, item_id HAVING count(rating) > 0"""

@@ -218,3 +218,70 @@ def edition_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reviewlens.operators.editions import edition_groups as groups
 
     return groups(_reviews(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) for jobs with an exact answer ----
+
+
+def _list_like(col: str) -> str:
+    return (
+        f"({col} IS NULL OR (starts_with({col}, '[') AND ends_with({col}, ']') "
+        f"AND strpos({col}, chr(10)) = 0 AND strpos({col}, chr(13)) = 0))"
+    )
+
+
+_CONTENT_CTE = f"""
+counts AS (SELECT title, count(*) AS review_count FROM book_reviews WHERE title IS NOT NULL GROUP BY title),
+content AS (
+  SELECT c.title, c.authors, c.categories, n.review_count
+  FROM book_catalog c JOIN counts n ON c.title = n.title
+  WHERE {_list_like('c.authors')} AND {_list_like('c.categories')}),
+filled AS (
+  SELECT title, coalesce(authors, 'Unknown') AS authors, coalesce(categories, 'Unknown') AS categories,
+         coalesce(review_count, 0) AS review_count
+  FROM content)
+"""
+
+BUILD_CONTENT_CATALOG_SQL = f"WITH {_CONTENT_CTE} SELECT title, authors, categories, review_count FROM content"
+REVIEW_COUNTS_PER_TITLE_SQL = "SELECT title, count(*) AS review_count FROM book_reviews GROUP BY title"
+ATTACH_REVIEW_COUNTS_SQL = f"""WITH {_CONTENT_CTE}
+SELECT c.title, c.description, c.authors, c.publisher, c.categories, c.ratings_count, n.review_count
+FROM book_catalog c LEFT JOIN counts n ON c.title = n.title"""
+MALFORMED_LIST_ROWS_SQL = f"""SELECT title, authors, categories FROM book_catalog
+WHERE NOT ({_list_like('authors')} AND {_list_like('categories')})"""
+FILL_CATALOG_DEFAULTS_SQL = f"WITH {_CONTENT_CTE} SELECT title, authors, categories, review_count FROM filled"
+POPULAR_TITLES_SQL = f"WITH {_CONTENT_CTE} SELECT * FROM content WHERE review_count > {POPULAR_ABOVE}"
+LOOKUP_TITLE_SQL = f"""WITH {_CONTENT_CTE}
+SELECT r.request_id, c.title, c.review_count FROM rec_requests r JOIN content c ON c.title = r.liked_title"""
+BUILD_IMAGE_CATALOG_SQL = "SELECT title, description, authors, image FROM book_catalog"
+BUILD_ITEM_TITLES_SQL = """WITH per_title AS (
+  SELECT item_id, title, count(*) AS n FROM book_reviews WHERE title IS NOT NULL GROUP BY item_id, title),
+best AS (
+  SELECT item_id, title FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY n DESC, title) AS rk FROM per_title) WHERE rk = 1)
+SELECT i.item_id, b.title FROM (SELECT DISTINCT item_id FROM book_reviews) i LEFT JOIN best b USING (item_id)"""
+SPLIT_IN_HALF_SQL = f"""WITH {_CONTENT_CTE},
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY title NULLS FIRST, authors NULLS FIRST, categories NULLS FIRST,
+                                        review_count NULLS FIRST) - 1 AS pos,
+         count(*) OVER () AS n
+  FROM content)
+SELECT title, authors, categories, review_count, CAST(CASE WHEN pos < n // 2 THEN 1 ELSE 2 END AS INTEGER) AS half
+FROM ordered"""
+DROPPED_CATALOG_ROWS_SQL = f"""WITH {_CONTENT_CTE}
+SELECT title, authors, categories FROM book_catalog EXCEPT SELECT title, authors, categories FROM content"""
+TOKENIZE_TITLES_SQL = f"""WITH {_CONTENT_CTE}
+SELECT DISTINCT title, list_filter(regexp_split_to_array(lower(title), '[^a-z0-9_]'), lambda x: x <> '') AS title_tokens
+FROM filled"""
+TOKENIZE_AUTHORS_SQL = rf"""WITH {_CONTENT_CTE}
+SELECT DISTINCT authors, list_filter(regexp_split_to_array(lower(authors), '\s*,\s*'), lambda x: x <> '') AS author_tokens
+FROM filled"""
+TOKENIZE_CATEGORIES_SQL = rf"""WITH {_CONTENT_CTE}
+SELECT DISTINCT categories,
+       list_filter(regexp_split_to_array(lower(categories), '\s*,\s*|\[|\]|'''), lambda x: x <> '') AS category_tokens
+FROM filled"""
+SCALE_POPULARITY_SQL = f"""WITH {_CONTENT_CTE},
+bounds AS (SELECT min(review_count) AS lo, max(review_count) AS hi FROM filled)
+SELECT title, review_count,
+       CASE WHEN hi = lo THEN 0.5 ELSE (review_count - lo)::DOUBLE / (hi - lo) END AS popularity
+FROM filled, bounds"""

@@ -108,3 +108,27 @@ def nonempty_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("review_text").isNotNull() & (F.col("review_text") != ""))
         .select("item_id", "user_id", "score_raw", "review_text")
     )
+
+
+# ---- reference SQL (DuckDB, over the input tables as views) for jobs with an exact answer ----
+
+_SCORE = r"TRY_CAST(trunc(TRY_CAST(regexp_replace(score_raw, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER)"
+_CLEAN = r"regexp_replace(lower(trim(review_text, ' ')), '[^a-z0-9\s]', '', 'g')"
+_LABEL = (
+    "CASE WHEN review_score IS NULL THEN 'unknown' WHEN review_score < 3 THEN 'bad' "
+    "WHEN review_score > 4 THEN 'good' ELSE 'average' END"
+)
+
+PARSE_REVIEW_SCORES_SQL = f"SELECT item_id, user_id, score_raw, {_SCORE} AS review_score FROM book_reviews"
+SCORE_HISTOGRAM_SQL = f"SELECT {_SCORE} AS review_score, count(*) AS review_count FROM book_reviews GROUP BY 1"
+SCORE_RANGE_FILTER_SQL = f"""SELECT item_id, user_id, review_score, review_text FROM (
+  SELECT item_id, user_id, {_SCORE} AS review_score, review_text FROM book_reviews) WHERE review_score BETWEEN 1 AND 5"""
+NONEMPTY_TEXT_SQL = (
+    "SELECT item_id, user_id, score_raw, review_text FROM book_reviews WHERE review_text IS NOT NULL AND review_text <> ''"
+)
+CLEAN_REVIEW_TEXT_SQL = f"SELECT DISTINCT review_text, {_CLEAN} AS clean_text FROM book_reviews WHERE review_text IS NOT NULL"
+RATING_LABEL_SQL = f"""SELECT score_raw, review_score, {_LABEL} AS rating_sentiment FROM (
+  SELECT DISTINCT score_raw, {_SCORE} AS review_score FROM book_reviews)"""
+RATING_LABEL_COUNTS_SQL = f"""SELECT {_LABEL} AS rating_sentiment, count(*) AS review_count FROM (
+  SELECT {_SCORE} AS review_score, {_CLEAN} AS clean_text FROM book_reviews
+  WHERE review_text IS NOT NULL AND score_raw IS NOT NULL) WHERE clean_text <> '' GROUP BY 1"""

@@ -100,3 +100,7 @@ def run_title_counts(
         .start()
     )
     query.awaitTermination()
+
+
+# Reference SQL (DuckDB) for the final table once the whole source has been consumed.
+TITLE_COUNTS_SQL = "SELECT title, count(*) AS review_count, max(landed_at) AS last_landed_at FROM book_reviews GROUP BY title"
