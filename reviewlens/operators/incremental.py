@@ -1,10 +1,21 @@
 """Daily upserts into a stored interactions table.
 
 The stored table keeps, per (user_id, item_id), the sum and count of the
-numeric ratings seen so far, which is what makes an average mergeable. Each
-landing day produces a new version: previous version plus that day's partial
-sums, re-aggregated by key. A day whose version is committed is never merged
-again, and a stopped run resumes at the first day without a version.
+numeric ratings seen so far, which is what makes an average mergeable. It is
+log-structured:
+
+* ``deltas/day=YYYY-MM-DD`` holds one landing day's partial sums. Merging a
+  day writes only that day's rows, so a daily upsert costs the size of the day,
+  not of the whole table. All pending days are written by one job, one
+  partition per day, with dynamic partition overwrite, so a failed run leaves
+  no half-merged day behind and a re-run rewrites the same partitions.
+* ``base/upto=YYYY-MM-DD`` is a compaction: the base before it plus every
+  delta up to that day, re-aggregated by key. It is rebuilt once more than
+  ``compact_after`` deltas have piled up.
+
+The current table is the newest base plus the later deltas, re-aggregated by
+key. A day that already has a delta (or is covered by a base) is never merged
+again, and a stopped run resumes at the first day without one.
 """
 
 from __future__ import annotations
@@ -16,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.context import list_children, path_exists
-from reviewlens.operators.interactions import parse_ratings
+from reviewlens.functions.scores import parse_decimal
 
 STATE_SCHEMA = T.StructType(
     [
@@ -26,67 +37,111 @@ STATE_SCHEMA = T.StructType(
         T.StructField("rating_count", T.LongType()),
     ]
 )
+COMPACT_AFTER = 30
 
 
-def _version_path(table_dir: str, day: dt.date) -> str:
-    return f"{table_dir}/day={day.isoformat()}"
+def _days_in(spark: SparkSession, folder: str, prefix: str) -> list[dt.date]:
+    out = []
+    for name in list_children(spark, folder):
+        if name.startswith(prefix):
+            out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+    return sorted(out)
 
 
-def merged_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    """Landing days whose version is committed, in order."""
-    days = []
-    for name in list_children(spark, table_dir):
-        if name.startswith("day=") and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return sorted(days)
+def _latest_base(spark: SparkSession, table_dir: str) -> dt.date | None:
+    bases = [d for d in _days_in(spark, f"{table_dir}/base", "upto=") if path_exists(spark, f"{table_dir}/base/upto={d}/_SUCCESS")]
+    return bases[-1] if bases else None
 
 
-def day_partials(reviews: DataFrame) -> DataFrame:
-    """Per (user, item): sum and count of the numeric ratings in ``reviews``."""
-    ratings = parse_ratings(reviews).where(F.col("user_id").isNotNull() & F.col("rating").isNotNull())
-    return ratings.groupBy("user_id", "item_id").agg(
+def merged_days(spark: SparkSession, table_dir: str) -> tuple[dt.date | None, list[dt.date]]:
+    """(newest base day, committed delta days after it)."""
+    base = _latest_base(spark, table_dir)
+    # Dynamic partition overwrite moves each day folder into place at job commit,
+    # so a day folder that exists is a committed day.
+    deltas = _days_in(spark, f"{table_dir}/deltas", "day=")
+    if base is not None:
+        deltas = [d for d in deltas if d > base]
+    return base, deltas
+
+
+def day_partials(reviews: DataFrame, day_col: str = "landed_at") -> DataFrame:
+    """Per (landing day, user, item): sum and count of the numeric ratings."""
+    usable = reviews.select(
+        F.to_date(F.col(day_col)).alias("day"), "user_id", "item_id", parse_decimal("score_raw").alias("rating")
+    ).where(F.col("user_id").isNotNull() & F.col("rating").isNotNull() & F.col("day").isNotNull())
+    return usable.groupBy("day", "user_id", "item_id").agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
     )
 
 
-def merge_day(state: DataFrame, partials: DataFrame) -> DataFrame:
-    """Upsert: new keys are inserted, known keys get their sums and counts added."""
-    return (
-        state.unionByName(partials)
-        .groupBy("user_id", "item_id")
-        .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").cast("bigint").alias("rating_count"))
+def _aggregate(state: DataFrame) -> DataFrame:
+    return state.groupBy("user_id", "item_id").agg(
+        F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").cast("bigint").alias("rating_count")
     )
 
 
 def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    days = merged_days(spark, table_dir)
-    if not days:
+    """Current (user_id, item_id, rating_sum, rating_count): base plus later deltas."""
+    base, deltas = merged_days(spark, table_dir)
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(STATE_SCHEMA).parquet(f"{table_dir}/base/upto={base}"))
+    if deltas:
+        delta_df = spark.read.parquet(f"{table_dir}/deltas")
+        if base is not None:
+            delta_df = delta_df.where(F.col("day") > F.lit(base))
+        parts.append(delta_df.select(*STATE_SCHEMA.fieldNames()))
+    if not parts:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(_version_path(table_dir, days[-1]))
-
-
-def merge_landing_days(reviews: DataFrame, table_dir: str, day_col: str = "landed_at") -> list[dt.date]:
-    """Merge every landing day (UTC date of ``day_col``) not yet merged, in date order.
-
-    Returns the days merged by this call.
-    """
+    state = parts[0]
+    for p in parts[1:]:
+        state = state.unionByName(p)
+    return _aggregate(state) if (base is None or deltas) else state
+
+
+def merge_landing_days(
+    reviews: DataFrame,
+    table_dir: str,
+    day_col: str = "landed_at",
+    compact_after: int = COMPACT_AFTER,
+) -> list[dt.date]:
+    """Merge every landing day (date of ``day_col``) not merged yet; returns the days merged."""
     spark = reviews.sparkSession
-    with_day = reviews.withColumn("_landing_day", F.to_date(F.col(day_col)))
-    all_days = sorted(r[0] for r in with_day.select("_landing_day").distinct().collect() if r[0] is not None)
-    done = set(merged_days(spark, table_dir))
-    merged = []
-    for day in all_days:
-        if day in done:
-            continue
-        state = read_state(spark, table_dir)
-        partials = day_partials(with_day.where(F.col("_landing_day") == F.lit(day)))
-        merge_day(state, partials).write.mode("overwrite").parquet(_version_path(table_dir, day))
-        merged.append(day)
-    return merged
+    base, deltas = merged_days(spark, table_dir)
+    done = set(deltas)
+    days = [r[0] for r in reviews.select(F.to_date(F.col(day_col)).alias("d")).distinct().collect() if r[0] is not None]
+    pending = sorted(d for d in days if d not in done and (base is None or d > base))
+    if pending:
+        lo, hi = pending[0], pending[-1] + dt.timedelta(days=1)
+        window = reviews.where(
+            (F.col(day_col) >= F.lit(dt.datetime.combine(lo, dt.time())))
+            & (F.col(day_col) < F.lit(dt.datetime.combine(hi, dt.time())))
+        )
+        partials = day_partials(window, day_col).where(F.col("day").isin(pending))
+        (
+            partials.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(f"{table_dir}/deltas")
+        )
+    _, deltas = merged_days(spark, table_dir)
+    if len(deltas) > compact_after:
+        compact(spark, table_dir)
+    return pending
+
+
+def compact(spark: SparkSession, table_dir: str) -> dt.date | None:
+    """Fold the newest base and all later deltas into a new base."""
+    base, deltas = merged_days(spark, table_dir)
+    if not deltas:
+        return base
+    upto = deltas[-1]
+    read_state(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/base/upto={upto}")
+    return upto
 
 
 def current_interactions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``user_id, item_id, rating, rating_count`` from the newest version."""
+    """``user_id, item_id, rating, rating_count`` of the current table."""
     state = read_state(spark, table_dir)
     return state.select(
         "user_id",
