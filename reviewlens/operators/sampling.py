@@ -28,6 +28,17 @@ def assign_batches(df: DataFrame, keys: list[str], n: int = 10, seed: int = 42)
     return positioned.withColumn("batch", batch).drop("_sm_u", "_sm_pos")
 
 
+def hash_batches(df: DataFrame, keys: list[str], n: int = 10, seed: int = 42) -> DataFrame:
+    """Add ``batch`` from 1 to ``n`` from the seeded key hash alone.
+
+    Needs no count, sort or checkpoint, so it fits a one-pass write; batch
+    sizes are equal only in expectation (binomial spread), which is fine for
+    staging writes but not for exact shares.
+    """
+    u = uniform_hash(seed, "batch", keys)
+    return df.withColumn("batch", (F.floor(u * F.lit(n)) + 1).cast("int"))
+
+
 def train_test_split(df: DataFrame, keys: list[str], train: float = 0.8, seed: int = 42) -> DataFrame:
     """Add ``part`` = 'train' for round(train * n) rows in hash order, else 'test'."""
     total = df.count()

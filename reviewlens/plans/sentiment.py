@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.context import dataset_root
 from reviewlens.functions import scores
 from reviewlens.functions.scores import parse_score
 from reviewlens.functions.text import clean_text
 from reviewlens.operators import sampling, sentiment
-from reviewlens.sources.sinks import CSV_QUOTED, write_csv_single
+from reviewlens.sources.sinks import CSV_QUOTED, read_csv_quoted, write_csv_single
 from reviewlens.sources.tables import REVIEW_TEXT_COLUMNS, read_table
 
 LABEL_COLUMNS = ["review_score", "clean_text", "rating_sentiment", "polarity", "polarity_sentiment"]
+LABELLED_SCHEMA = T.StructType(
+    [
+        T.StructField("review_score", T.IntegerType()),
+        T.StructField("clean_text", T.StringType()),
+        T.StructField("rating_sentiment", T.StringType()),
+        T.StructField("polarity", T.DoubleType()),
+        T.StructField("polarity_sentiment", T.StringType()),
+    ]
+)
 # Source columns that identify a review row as well as the log allows.
 ROW_KEY = REVIEW_TEXT_COLUMNS + ["landed_at"]
 
@@ -34,9 +44,9 @@ def label_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled reviews, written as quoted CSV in ten repeatable batch folders."""
     path = f"{dataset_root(spark, tables_dir)}/labelled_reviews"
     labelled = labelled_reviews(spark, tables_dir, keep=ROW_KEY)
-    batched = sampling.assign_batches(labelled, ROW_KEY, n=10, seed=42).select(*LABEL_COLUMNS, "batch")
+    batched = sampling.hash_batches(labelled, ROW_KEY, n=10, seed=42).select(*LABEL_COLUMNS, "batch")
     batched.write.mode("overwrite").partitionBy("batch").options(**CSV_QUOTED).csv(path)
-    return labelled.select(*LABEL_COLUMNS)
+    return read_csv_quoted(spark, path, LABELLED_SCHEMA).select(*LABEL_COLUMNS)
 
 
 def rating_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
