@@ -70,3 +70,13 @@ def malformed_review_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], "file_name string, first_line bigint, field_count int")
     return rows.select("file_name", "first_line", "field_count")
+
+
+def ingest_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingested file: records read, kept and quarantined, as committed by the ingest runs."""
+    root = _ingest(spark, tables_dir)
+    if not path_exists(spark, f"{root}/report"):
+        return spark.createDataFrame(
+            [], "file_name string, records_read bigint, records_kept bigint, records_quarantined bigint"
+        )
+    return spark.read.parquet(f"{root}/report").select("file_name", "records_read", "records_kept", "records_quarantined")
