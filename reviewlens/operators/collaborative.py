@@ -83,8 +83,11 @@ def train_als(
     return als.fit(ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias(rating_col)))
 
 
-def save_bundle(bundle: Bundle, path: str, overwrite: bool = False) -> None:
-    """Write model, dictionaries and parameters; refuse an existing bundle unless ``overwrite``."""
+def save_bundle(bundle: Bundle, path: str, overwrite: bool = False, extra: dict[str, DataFrame] | None = None) -> None:
+    """Write model, dictionaries, any ``extra`` tables and the parameters (last, as commit marker).
+
+    Refuses an existing bundle unless ``overwrite``.
+    """
     spark = bundle.user_index.sparkSession
     if path_exists(spark, path):
         if not overwrite:
@@ -93,6 +96,8 @@ def save_bundle(bundle: Bundle, path: str, overwrite: bool = False) -> None:
     bundle.model.write().save(f"{path}/model")
     bundle.user_index.write.parquet(f"{path}/user_index")
     bundle.item_index.write.parquet(f"{path}/item_index")
+    for name, table in (extra or {}).items():
+        table.write.parquet(f"{path}/{name}")
     params = json.dumps(bundle.params.__dict__, sort_keys=True)
     spark.createDataFrame([(params,)], "params string").coalesce(1).write.text(f"{path}/params")
 

@@ -29,7 +29,7 @@ def _interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interactions written as Parquet in ten repeatable batch folders, then read back."""
     path = f"{dataset_root(spark, tables_dir)}/interactions"
-    batched = sampling.assign_batches(_interactions(spark, tables_dir), ["user_id", "item_id"], n=10, seed=42)
+    batched = sampling.hash_batches(_interactions(spark, tables_dir), ["user_id", "item_id"], n=10, seed=42)
     batched.write.mode("overwrite").partitionBy("batch").parquet(path)
     return spark.read.parquet(path).select("user_id", "item_id", "rating")
 
@@ -161,22 +161,40 @@ def recommend_requests(bundle: collaborative.Bundle, requests: DataFrame, k: int
 # ---- evaluation model: all users indexed, fitted on the 80% train part ----
 
 
+def evaluation_path(spark: SparkSession, tables_dir: str) -> str:
+    return f"{dataset_root(spark, tables_dir)}/models/als_evaluation"
+
+
 def _evaluation(spark: SparkSession, tables_dir: str):
-    inter = _interactions(spark, tables_dir)
-    users = indexing.fit_id_index(inter, "user_id")
-    items = indexing.fit_id_index(inter, "item_id")
-    split = sampling.train_test_split(inter, ["user_id", "item_id"], train=0.8, seed=42)
-    split = indexing.encode_ids(split, "user_id", users, "user_index", on_unknown="error")
-    split = indexing.encode_ids(split, "item_id", items, "item_index", on_unknown="error").persist()
+    """The evaluation bundle: all users and items indexed, fitted on the 80% train part.
+
+    Fitted and stored on first use, with its split, so predictions, errors and
+    recommendations of the evaluation model all come from one fit.
+    """
+    path = evaluation_path(spark, tables_dir)
+    if not collaborative.bundle_exists(spark, path):
+        inter = _interactions(spark, tables_dir)
+        users = indexing.fit_id_index(inter, "user_id")
+        items = indexing.fit_id_index(inter, "item_id")
+        split = sampling.train_test_split(inter, ["user_id", "item_id"], train=0.8, seed=42)
+        split = indexing.encode_ids(split, "user_id", users, "user_index", on_unknown="error")
+        split = indexing.encode_ids(split, "item_id", items, "item_index", on_unknown="error")
+        params = collaborative.AlsParams()
+        model = collaborative.train_als(split.where(F.col("part") == "train"), params)
+        bundle = collaborative.Bundle(model=model, user_index=users, item_index=items, params=params)
+        collaborative.save_bundle(
+            bundle, path, overwrite=collaborative.path_exists(spark, path), extra={"split": split}
+        )
+    bundle = collaborative.load_bundle(spark, path)
+    split = spark.read.parquet(f"{path}/split")
     train = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
-    model = collaborative.train_als(train, collaborative.AlsParams())
-    return inter, users, items, split, train, test, model
+    return bundle.user_index, bundle.item_index, split, train, test, bundle.model
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out predictions of the evaluation model; unseen users or items dropped."""
-    _, _, _, _, _, test, model = _evaluation(spark, tables_dir)
+    _, _, _, _, test, model = _evaluation(spark, tables_dir)
     preds = collaborative.predict_ratings(model, test)
     return preds.select("user_id", "item_id", "rating", F.col("prediction").cast("float").alias("prediction"))
 
@@ -188,28 +206,25 @@ def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_als_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split sizes, hold-out RMSE and the global-mean baseline's RMSE on the same pairs."""
-    _, _, _, split, train, test, model = _evaluation(spark, tables_dir)
-    preds = collaborative.predict_ratings(model, test)
-    mean_train = train.agg(F.avg("rating").alias("_mean"))
-    sizes = split.agg(
+    _, _, split, train, test, model = _evaluation(spark, tables_dir)
+    preds = collaborative.predict_ratings(model, test).select("user_id", "item_id", "prediction")
+    mean_train = train.agg(F.avg("rating")).first()[0]
+    scored = F.col("prediction").isNotNull()
+    err = F.col("rating") - F.col("prediction").cast("double")
+    base = F.col("rating") - F.lit(mean_train)
+    return split.join(preds, ["user_id", "item_id"], "left").agg(
         F.count_if(F.col("part") == "train").cast("bigint").alias("train_rows"),
         F.count_if(F.col("part") == "test").cast("bigint").alias("test_rows"),
+        F.count_if(scored).cast("bigint").alias("scored_rows"),
+        F.sqrt(F.avg(F.when(scored, err * err))).alias("rmse"),
+        F.sqrt(F.avg(F.when(scored, base * base))).alias("baseline_rmse"),
     )
-    err = F.col("rating") - F.col("prediction").cast("double")
-    base = F.col("rating") - F.col("_mean")
-    scored = preds.crossJoin(F.broadcast(mean_train)).agg(
-        F.count(F.lit(1)).alias("scored_rows"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
-    )
-    # Both sides are single-row aggregates, so this join pairs one row with one row.
-    return sizes.crossJoin(scored).select("train_rows", "test_rows", "scored_rows", "rmse", "baseline_rmse")
 
 
 def recommend_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten items for each of the 1,000 most active users that occur in the train part."""
-    inter, users, items, split, train, _, model = _evaluation(spark, tables_dir)
-    ranked = interactions.top_users(inter, EVALUATION_USERS)
+    users, items, split, train, _, model = _evaluation(spark, tables_dir)
+    ranked = interactions.top_users(split.select("user_id", "item_id"), EVALUATION_USERS)
     train_users = train.select("user_id").distinct()
     chosen = ranked.join(train_users, "user_id", "left_semi")
     chosen = indexing.encode_ids(chosen, "user_id", users, "user_index", on_unknown="skip")
