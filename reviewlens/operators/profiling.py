@@ -106,10 +106,28 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column."""
-    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).cast("bigint").alias(c) for c in df.columns])
-    structs = [F.struct(F.lit(c).alias("column"), F.col(c).alias("approx_distinct")) for c in df.columns]
-    return _stack(wide, structs)
+    """HyperLogLog++ estimate of distinct non-NULL values per column.
+
+    The table is unpivoted to (column, 64-bit value hash) first, so each
+    column's sketch is a separate group. Keeping all sketches in one wide
+    aggregation buffer is about ten times slower: a buffer that wide falls
+    out of generated code.
+    """
+    long = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column"), F.xxhash64(F.col(c)).alias("h"), F.col(c).isNull().alias("n"))
+                    for c in df.columns
+                ]
+            )
+        )
+    )
+    sketches = long.where(~F.col("n")).groupBy("column").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    return names.join(sketches, "column", "left").select(
+        "column", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct")
+    )
 
 
 def key_uniqueness(df: DataFrame, key: str) -> DataFrame:
