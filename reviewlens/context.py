@@ -8,8 +8,8 @@ Outputs go under one root folder, chosen in this order:
 3. the session's SQL warehouse folder.
 
 On a cluster each of these is a shared file system path. Each input dataset
-(a folder of tables) gets its own sub-folder, so models trained on one dataset
-are never served against another.
+(a folder of tables) gets its own sub-folder per library version, so models
+trained on one dataset, or by another version, are never served against it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from reviewlens import __version__
+
 OUTPUT_DIR_KEY = "reviewlens.output.dir"
 
 
@@ -60,7 +62,7 @@ def dataset_root(spark: SparkSession, tables_dir: str) -> str:
         absolute = os.path.abspath(absolute)
     digest = hashlib.sha1(absolute.encode("utf-8")).hexdigest()[:10]
     name = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(absolute)) or "data"
-    return f"{output_root(spark)}/{name}-{digest}"
+    return f"{output_root(spark)}/v{__version__}/{name}-{digest}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
