@@ -51,8 +51,8 @@ def build_training_set(interactions_df: DataFrame, n_users: int | None = 100) ->
     else:
         top = interactions.top_users(interactions_df, n_users)
         kept = interactions.restrict_to_users(interactions_df, top)
-    user_index = indexing.fit_id_index(kept, "user_id")
-    item_index = indexing.fit_id_index(kept, "item_id")
+    indexes = indexing.fit_id_indexes(kept, ["user_id", "item_id"])
+    user_index, item_index = indexes["user_id"], indexes["item_id"]
     training = indexing.encode_ids(kept, "user_id", user_index, "user_index", on_unknown="error")
     training = indexing.encode_ids(training, "item_id", item_index, "item_index", on_unknown="error")
     return training.select("user_id", "item_id", "rating", "user_index", "item_index"), user_index, item_index

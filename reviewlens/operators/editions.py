@@ -27,6 +27,7 @@ def edition_groups(reviews: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(reviews.sparkSession)
     links = reviews.where(F.col("title").isNotNull()).select("item_id", "title").distinct().checkpoint()
     labels = reviews.select("item_id").distinct().withColumn("label", F.col("item_id")).checkpoint()
+    cached = None
     for round_no in range(1, MAX_ROUNDS + 1):
         title_min = links.join(labels, "item_id").groupBy("title").agg(F.min("label").alias("title_label"))
         item_min = links.join(title_min, "title").groupBy("item_id").agg(F.min("title_label").alias("linked"))
@@ -36,7 +37,10 @@ def edition_groups(reviews: DataFrame) -> DataFrame:
             (F.col("linked") < F.col("label")).alias("_changed"),
         )
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.persist()
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        changed = updated.where(F.col("_changed")).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = updated if round_no % CHECKPOINT_EVERY else None
         labels = updated.select("item_id", "label")
         if changed == 0:
             break

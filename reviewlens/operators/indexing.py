@@ -23,6 +23,31 @@ def fit_id_index(df: DataFrame, col: str) -> DataFrame:
     return ranked.select("label", F.col("_ix_pos").cast("int").alias("idx"))
 
 
+def fit_id_indexes(df: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
+    """One dictionary per column of ``cols``, numbered in a single ordering pass.
+
+    Label counts of all columns are stacked with a ``kind`` tag and positioned
+    once in (kind, count descending, label) order; each kind's numbers start
+    from 0 by subtracting its first position, taken from a table with one row
+    per kind.
+    """
+    stacked = None
+    for c in cols:
+        counts = (
+            df.where(F.col(c).isNotNull())
+            .groupBy(F.col(c).alias("label"))
+            .agg(F.count(F.lit(1)).alias("_ix_n"))
+            .withColumn("_ix_kind", F.lit(c))
+        )
+        stacked = counts if stacked is None else stacked.unionByName(counts)
+    ranked = with_position(stacked, [F.col("_ix_kind").asc(), F.col("_ix_n").desc(), F.col("label").asc()], "_ix_pos")
+    firsts = ranked.groupBy("_ix_kind").agg(F.min("_ix_pos").alias("_ix_first"))
+    numbered = ranked.join(F.broadcast(firsts), "_ix_kind").select(
+        "_ix_kind", "label", (F.col("_ix_pos") - F.col("_ix_first")).cast("int").alias("idx")
+    )
+    return {c: numbered.where(F.col("_ix_kind") == c).select("label", "idx") for c in cols}
+
+
 def encode_ids(df: DataFrame, col: str, index: DataFrame, out: str, on_unknown: str = "skip") -> DataFrame:
     """Add ``out`` = the index of ``col``.
 

@@ -73,9 +73,9 @@ def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_id_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User and item dictionaries over all interactions, most frequent first."""
-    inter = _interactions(spark, tables_dir)
-    users = indexing.fit_id_index(inter, "user_id").select(F.lit("user").alias("kind"), "label", "idx")
-    items = indexing.fit_id_index(inter, "item_id").select(F.lit("item").alias("kind"), "label", "idx")
+    indexes = indexing.fit_id_indexes(_interactions(spark, tables_dir), ["user_id", "item_id"])
+    users = indexes["user_id"].select(F.lit("user").alias("kind"), "label", "idx")
+    items = indexes["item_id"].select(F.lit("item").alias("kind"), "label", "idx")
     return users.unionByName(items)
 
 
@@ -174,8 +174,8 @@ def _evaluation(spark: SparkSession, tables_dir: str):
     path = evaluation_path(spark, tables_dir)
     if not collaborative.bundle_exists(spark, path):
         inter = _interactions(spark, tables_dir)
-        users = indexing.fit_id_index(inter, "user_id")
-        items = indexing.fit_id_index(inter, "item_id")
+        indexes = indexing.fit_id_indexes(inter, ["user_id", "item_id"])
+        users, items = indexes["user_id"], indexes["item_id"]
         split = sampling.train_test_split(inter, ["user_id", "item_id"], train=0.8, seed=42)
         split = indexing.encode_ids(split, "user_id", users, "user_index", on_unknown="error")
         split = indexing.encode_ids(split, "item_id", items, "item_index", on_unknown="error")
