@@ -114,8 +114,14 @@ def content_pipeline(params: FeatureParams = FeatureParams()) -> Pipeline:
 
 def fit_content_features(filled_catalog: DataFrame, params: FeatureParams = FeatureParams()) -> PipelineModel:
     """Fit the pipeline on every filled content catalog row (repeats included)."""
-    data = filled_catalog.select("title", "authors", "categories", F.col("review_count").cast("double").alias("review_count"))
-    return content_pipeline(params).fit(data)
+    data = filled_catalog.select(
+        "title", "authors", "categories", F.col("review_count").cast("double").alias("review_count")
+    ).persist()
+    # Four stages are fitted, each with its own pass over the catalog; keep it cached meanwhile.
+    try:
+        return content_pipeline(params).fit(data)
+    finally:
+        data.unpersist()
 
 
 def transform(model: PipelineModel, filled_catalog: DataFrame) -> DataFrame:

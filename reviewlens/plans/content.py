@@ -115,7 +115,7 @@ def content_model(spark: SparkSession, tables_dir: str, refit: bool = False) ->
         return PipelineModel.load(path)
     model = features.fit_content_features(filled_catalog(spark, tables_dir))
     model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return model
 
 
 def _distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
