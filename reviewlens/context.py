@@ -10,13 +10,19 @@ Outputs go under one root folder, chosen in this order:
 On a cluster each of these is a shared file system path. Each input dataset
 (a folder of tables) gets its own sub-folder per library version, so models
 trained on one dataset, or by another version, are never served against it.
+
+Every stored output is written to a fresh ``run=<time>-<id>`` folder and found
+again as the newest committed run, so no job ever deletes or overwrites what
+an earlier run wrote.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -78,16 +84,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same call."""
-    fs, jpath = _hadoop_path(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder; empty when it is missing."""
     fs, jpath = _hadoop_path(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def run_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A new, unused folder for one run of one output; earlier runs are never touched."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{dataset_root(spark, tables_dir)}/{name}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_committed(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest ``run=`` child of ``folder`` whose commit ``marker`` exists, if any."""
+    runs = [n for n in list_children(spark, folder) if n.startswith("run=")]
+    for name in sorted(runs, reverse=True):
+        if path_exists(spark, f"{folder}/{name}/{marker}"):
+            return f"{folder}/{name}"
+    return None

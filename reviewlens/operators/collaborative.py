@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.context import ensure_checkpoint_dir, path_exists, remove_own_path
+from reviewlens.context import ensure_checkpoint_dir, latest_committed, path_exists
 from reviewlens.operators import indexing, interactions, neighbors
 
 
@@ -83,16 +83,18 @@ def train_als(
     return als.fit(ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias(rating_col)))
 
 
-def save_bundle(bundle: Bundle, path: str, overwrite: bool = False, extra: dict[str, DataFrame] | None = None) -> None:
+BUNDLE_MARKER = "params/_SUCCESS"
+
+
+def save_bundle(bundle: Bundle, path: str, extra: dict[str, DataFrame] | None = None) -> None:
     """Write model, dictionaries, any ``extra`` tables and the parameters (last, as commit marker).
 
-    Refuses an existing bundle unless ``overwrite``.
+    Refuses any existing path: a retrained model is saved as a new bundle
+    beside the old one (see :func:`newest_bundle`), never over it.
     """
     spark = bundle.user_index.sparkSession
     if path_exists(spark, path):
-        if not overwrite:
-            raise FileExistsError(f"a model bundle already exists at {path}")
-        remove_own_path(spark, path)
+        raise FileExistsError(f"a model bundle already exists at {path}")
     bundle.model.write().save(f"{path}/model")
     bundle.user_index.write.parquet(f"{path}/user_index")
     bundle.item_index.write.parquet(f"{path}/item_index")
@@ -104,7 +106,12 @@ def save_bundle(bundle: Bundle, path: str, overwrite: bool = False, extra: dict[
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
     """True when a complete bundle (parameters written last) is stored at ``path``."""
-    return path_exists(spark, f"{path}/params/_SUCCESS")
+    return path_exists(spark, f"{path}/{BUNDLE_MARKER}")
+
+
+def newest_bundle(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete bundle among the ``run=`` bundles of ``folder``."""
+    return latest_committed(spark, folder, BUNDLE_MARKER)
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:

@@ -7,8 +7,9 @@ log-structured:
 * ``deltas/day=YYYY-MM-DD`` holds one landing day's partial sums. Merging a
   day writes only that day's rows, so a daily upsert costs the size of the day,
   not of the whole table. All pending days are written by one job, one
-  partition per day, with dynamic partition overwrite, so a failed run leaves
-  no half-merged day behind and a re-run rewrites the same partitions.
+  partition per day, with dynamic partition overwrite: only the pending days'
+  partitions, which do not exist yet, are written, and they are moved into
+  place at job commit, so a failed run leaves no half-merged day behind.
 * ``base/upto=YYYY-MM-DD`` is a compaction: the base before it plus every
   delta up to that day, re-aggregated by key. It is rebuilt once more than
   ``compact_after`` deltas have piled up.
@@ -21,6 +22,7 @@ again, and a stopped run resumes at the first day without one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +46,23 @@ def _days_in(spark: SparkSession, folder: str, prefix: str) -> list[dt.date]:
     out = []
     for name in list_children(spark, folder):
         if name.startswith(prefix):
-            out.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+            out.append(dt.date.fromisoformat(name.split("=", 1)[1][:10]))
     return sorted(out)
 
 
-def _latest_base(spark: SparkSession, table_dir: str) -> dt.date | None:
-    bases = [d for d in _days_in(spark, f"{table_dir}/base", "upto=") if path_exists(spark, f"{table_dir}/base/upto={d}/_SUCCESS")]
-    return bases[-1] if bases else None
+def _latest_base(spark: SparkSession, table_dir: str) -> tuple[dt.date, str] | None:
+    """(day, folder) of the newest committed compaction."""
+    found = []
+    for name in list_children(spark, f"{table_dir}/base"):
+        if name.startswith("upto=") and path_exists(spark, f"{table_dir}/base/{name}/_SUCCESS"):
+            found.append((dt.date.fromisoformat(name.split("=", 1)[1][:10]), f"{table_dir}/base/{name}"))
+    return max(found) if found else None
 
 
 def merged_days(spark: SparkSession, table_dir: str) -> tuple[dt.date | None, list[dt.date]]:
     """(newest base day, committed delta days after it)."""
-    base = _latest_base(spark, table_dir)
+    latest = _latest_base(spark, table_dir)
+    base = latest[0] if latest else None
     # Dynamic partition overwrite moves each day folder into place at job commit,
     # so a day folder that exists is a committed day.
     deltas = _days_in(spark, f"{table_dir}/deltas", "day=")
@@ -85,7 +92,7 @@ def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
     base, deltas = merged_days(spark, table_dir)
     parts = []
     if base is not None:
-        parts.append(spark.read.schema(STATE_SCHEMA).parquet(f"{table_dir}/base/upto={base}"))
+        parts.append(spark.read.schema(STATE_SCHEMA).parquet(_latest_base(spark, table_dir)[1]))
     if deltas:
         delta_df = spark.read.parquet(f"{table_dir}/deltas")
         if base is not None:
@@ -136,7 +143,8 @@ def compact(spark: SparkSession, table_dir: str) -> dt.date | None:
     if not deltas:
         return base
     upto = deltas[-1]
-    read_state(spark, table_dir).write.mode("overwrite").parquet(f"{table_dir}/base/upto={upto}")
+    folder = f"{table_dir}/base/upto={upto.isoformat()}-{uuid.uuid4().hex[:8]}"
+    read_state(spark, table_dir).write.mode("errorifexists").parquet(folder)
     return upto
 
 

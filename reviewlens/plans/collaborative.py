@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.context import dataset_root
+from reviewlens.context import dataset_root, run_folder
 from reviewlens.operators import catalog, collaborative, indexing, interactions, sampling
+from reviewlens.sources.sinks import write_batches, write_parquet
 from reviewlens.sources.tables import read_table
 
 SERVED_USERS = 100
@@ -28,9 +29,9 @@ def _interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interactions written as Parquet in ten repeatable batch folders, then read back."""
-    path = f"{dataset_root(spark, tables_dir)}/interactions"
+    path = run_folder(spark, tables_dir, "interactions")
     batched = sampling.hash_batches(_interactions(spark, tables_dir), ["user_id", "item_id"], n=10, seed=42)
-    batched.write.mode("overwrite").partitionBy("batch").parquet(path)
+    write_batches(batched, path)
     return spark.read.parquet(path).select("user_id", "item_id", "rating")
 
 
@@ -63,11 +64,11 @@ def restrict_to_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served training set with dense indexes; stored with its two dictionaries."""
-    root = f"{dataset_root(spark, tables_dir)}/training_set"
+    root = run_folder(spark, tables_dir, "training_set")
     training, users, items = collaborative.build_training_set(_interactions(spark, tables_dir), SERVED_USERS)
-    training.write.mode("overwrite").parquet(f"{root}/ratings")
-    users.write.mode("overwrite").parquet(f"{root}/user_index")
-    items.write.mode("overwrite").parquet(f"{root}/item_index")
+    write_parquet(training, f"{root}/ratings")
+    write_parquet(users, f"{root}/user_index")
+    write_parquet(items, f"{root}/item_index")
     return spark.read.parquet(f"{root}/ratings")
 
 
@@ -79,21 +80,26 @@ def fit_id_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.unionByName(items)
 
 
-def bundle_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{dataset_root(spark, tables_dir)}/models/als_served"
+def bundle_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the newest complete served bundle, or None."""
+    return collaborative.newest_bundle(spark, f"{dataset_root(spark, tables_dir)}/models/als_served")
 
 
 def served_bundle(spark: SparkSession, tables_dir: str, retrain: bool = False) -> collaborative.Bundle:
-    """Load the served model bundle, training and saving it first when none exists."""
+    """Load the served model bundle, training and saving it first when none exists.
+
+    ``retrain=True`` saves a new bundle beside the old ones; the newest is served.
+    """
     path = bundle_path(spark, tables_dir)
-    if not retrain and collaborative.bundle_exists(spark, path):
+    if not retrain and path is not None:
         return collaborative.load_bundle(spark, path)
+    path = run_folder(spark, tables_dir, "models/als_served")
     training, users, items = collaborative.build_training_set(_interactions(spark, tables_dir), SERVED_USERS)
     training = training.persist()
     params = collaborative.AlsParams()
     model = collaborative.train_als(training, params)
     bundle = collaborative.Bundle(model=model, user_index=users, item_index=items, params=params)
-    collaborative.save_bundle(bundle, path, overwrite=retrain or collaborative.path_exists(spark, path))
+    collaborative.save_bundle(bundle, path)
     training.unpersist()
     return collaborative.load_bundle(spark, path)
 
@@ -119,8 +125,8 @@ def top_reader_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
         .join(titles, "item_id", "left")
         .select("user_id", "rank", "item_id", "title", "score")
     )
-    path = f"{dataset_root(spark, tables_dir)}/top_reader_recommendations"
-    result.write.mode("overwrite").parquet(path)
+    path = run_folder(spark, tables_dir, "top_reader_recommendations")
+    write_parquet(result, path)
     return spark.read.parquet(path)
 
 
@@ -161,8 +167,9 @@ def recommend_requests(bundle: collaborative.Bundle, requests: DataFrame, k: int
 # ---- evaluation model: all users indexed, fitted on the 80% train part ----
 
 
-def evaluation_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{dataset_root(spark, tables_dir)}/models/als_evaluation"
+def evaluation_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the newest complete evaluation bundle, or None."""
+    return collaborative.newest_bundle(spark, f"{dataset_root(spark, tables_dir)}/models/als_evaluation")
 
 
 def _evaluation(spark: SparkSession, tables_dir: str):
@@ -172,7 +179,8 @@ def _evaluation(spark: SparkSession, tables_dir: str):
     recommendations of the evaluation model all come from one fit.
     """
     path = evaluation_path(spark, tables_dir)
-    if not collaborative.bundle_exists(spark, path):
+    if path is None:
+        path = run_folder(spark, tables_dir, "models/als_evaluation")
         inter = _interactions(spark, tables_dir)
         indexes = indexing.fit_id_indexes(inter, ["user_id", "item_id"])
         users, items = indexes["user_id"], indexes["item_id"]
@@ -182,9 +190,7 @@ def _evaluation(spark: SparkSession, tables_dir: str):
         params = collaborative.AlsParams()
         model = collaborative.train_als(split.where(F.col("part") == "train"), params)
         bundle = collaborative.Bundle(model=model, user_index=users, item_index=items, params=params)
-        collaborative.save_bundle(
-            bundle, path, overwrite=collaborative.path_exists(spark, path), extra={"split": split}
-        )
+        collaborative.save_bundle(bundle, path, extra={"split": split})
     bundle = collaborative.load_bundle(spark, path)
     split = spark.read.parquet(f"{path}/split")
     train = split.where(F.col("part") == "train")

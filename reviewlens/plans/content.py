@@ -7,9 +7,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.context import dataset_root, path_exists
+from reviewlens.context import dataset_root, latest_committed, run_folder
 from reviewlens.operators import catalog, features
-from reviewlens.sources.sinks import write_csv_quoted
+from reviewlens.sources.sinks import write_batches, write_csv_quoted, write_parquet
 from reviewlens.sources.tables import read_table
 
 POPULAR_ABOVE = 5000
@@ -36,9 +36,9 @@ def filled_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_content_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content catalog, stored as two Parquet halves that hold every row once."""
-    root = f"{dataset_root(spark, tables_dir)}/content_catalog"
+    root = run_folder(spark, tables_dir, "content_catalog")
     halves = catalog.split_in_half(content_catalog(spark, tables_dir))
-    halves.write.mode("overwrite").partitionBy("half").parquet(root)
+    write_batches(halves, root, batch_col="half")
     return spark.read.parquet(root).select(*catalog.CONTENT_COLUMNS)
 
 
@@ -80,7 +80,7 @@ def lookup_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_image_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display catalog, exported as fully quoted CSV with a header."""
-    path = f"{dataset_root(spark, tables_dir)}/image_catalog"
+    path = run_folder(spark, tables_dir, "image_catalog")
     images = catalog.image_catalog(_catalog(spark, tables_dir))
     write_csv_quoted(images, path)
     return images
@@ -104,17 +104,25 @@ def dropped_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- content features ----
 
 
-def content_model_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{dataset_root(spark, tables_dir)}/models/content_features"
+def content_model_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the newest completely saved content feature model, or None."""
+    folder = f"{dataset_root(spark, tables_dir)}/models/content_features"
+    return latest_committed(spark, folder, "_COMPLETE/_SUCCESS")
 
 
 def content_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> PipelineModel:
-    """Load the saved content feature model, fitting and saving it when none exists."""
+    """Load the saved content feature model, fitting and saving it when none exists.
+
+    ``refit=True`` saves a new model beside the old ones; the newest is used.
+    """
     path = content_model_path(spark, tables_dir)
-    if not refit and path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return PipelineModel.load(path)
+    if not refit and path is not None:
+        return PipelineModel.load(f"{path}/model")
     model = features.fit_content_features(filled_catalog(spark, tables_dir))
-    model.write().overwrite().save(path)
+    path = run_folder(spark, tables_dir, "models/content_features")
+    model.write().save(f"{path}/model")
+    # Written after every stage, so a half-saved model is never picked up.
+    spark.createDataFrame([("complete",)], "state string").write.text(f"{path}/_COMPLETE")
     return model
 
 
@@ -193,22 +201,23 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.item_vectors(content_model(spark, tables_dir), filled_catalog(spark, tables_dir))
 
 
-def item_vectors_path(spark: SparkSession, tables_dir: str) -> str:
-    return f"{dataset_root(spark, tables_dir)}/item_vectors"
+def item_vectors_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the newest stored item vectors, or None."""
+    return latest_committed(spark, f"{dataset_root(spark, tables_dir)}/item_vectors")
 
 
 def fit_content_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit (or load) the content model and store one feature vector per catalog row."""
     model = content_model(spark, tables_dir)
-    path = item_vectors_path(spark, tables_dir)
-    features.item_vectors(model, filled_catalog(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    path = run_folder(spark, tables_dir, "item_vectors")
+    write_parquet(features.item_vectors(model, filled_catalog(spark, tables_dir)), path)
     return spark.read.parquet(path)
 
 
 def stored_item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item vectors written by :func:`fit_content_features`, built first when missing."""
     path = item_vectors_path(spark, tables_dir)
-    if path_exists(spark, f"{path}/_SUCCESS"):
+    if path is not None:
         return spark.read.parquet(path)
     return fit_content_features(spark, tables_dir)
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.context import dataset_root
+from reviewlens.context import run_folder
 from reviewlens.functions import scores
 from reviewlens.functions.scores import parse_score
 from reviewlens.functions.text import clean_text
 from reviewlens.operators import sampling, sentiment
-from reviewlens.sources.sinks import CSV_QUOTED, read_csv_quoted, write_csv_single
+from reviewlens.sources.sinks import CSV_QUOTED, read_csv_quoted, write_batches, write_csv_single
 from reviewlens.sources.tables import REVIEW_TEXT_COLUMNS, read_table
 
 LABEL_COLUMNS = ["review_score", "clean_text", "rating_sentiment", "polarity", "polarity_sentiment"]
@@ -42,10 +42,10 @@ def labelled_reviews(spark: SparkSession, tables_dir: str, keep: list[str] | Non
 
 def label_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled reviews, written as quoted CSV in ten repeatable batch folders."""
-    path = f"{dataset_root(spark, tables_dir)}/labelled_reviews"
+    path = run_folder(spark, tables_dir, "labelled_reviews")
     labelled = labelled_reviews(spark, tables_dir, keep=ROW_KEY)
     batched = sampling.hash_batches(labelled, ROW_KEY, n=10, seed=42).select(*LABEL_COLUMNS, "batch")
-    batched.write.mode("overwrite").partitionBy("batch").options(**CSV_QUOTED).csv(path)
+    write_batches(batched, path, fmt="csv", **CSV_QUOTED)
     return read_csv_quoted(spark, path, LABELLED_SCHEMA).select(*LABEL_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def balanced_sentiment_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumnRenamed("polarity_sentiment", "sentiment")
     balanced = sampling.rebalance_classes(eligible, "sentiment", ROW_KEY, {"positive": 0.2}, seed=42)
     result = balanced.select("review_score", "clean_text", "sentiment", "polarity")
-    path = f"{dataset_root(spark, tables_dir)}/balanced_sentiment"
+    path = run_folder(spark, tables_dir, "balanced_sentiment")
     write_csv_single(result, path)
     return result
 

@@ -1,7 +1,8 @@
 """Writers for Parquet and CSV outputs.
 
 All writers run in parallel except :func:`write_csv_single`, which exists for
-small exports that must be one file.
+small exports that must be one file. Writers refuse an existing target; jobs
+write each run to a new folder (see ``reviewlens.context.run_folder``).
 """
 
 from __future__ import annotations
@@ -10,21 +11,21 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite a Parquet dataset."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a new Parquet dataset."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_batches(df: DataFrame, path: str, fmt: str = "parquet", batch_col: str = "batch", **options) -> None:
     """One folder per batch value (``batch=1`` ...), in one parallel write."""
-    df.write.mode("overwrite").partitionBy(batch_col).options(**options).format(fmt).save(path)
+    df.write.mode("errorifexists").partitionBy(batch_col).options(**options).format(fmt).save(path)
 
 
 CSV_QUOTED = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"'}
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV dataset with a header, every field quoted and quotes doubled."""
-    df.write.mode("overwrite").options(**CSV_QUOTED).csv(path)
+    """Write a new CSV dataset with a header, every field quoted and quotes doubled."""
+    df.write.mode("errorifexists").options(**CSV_QUOTED).csv(path)
 
 
 def write_csv_single(df: DataFrame, path: str) -> None:
@@ -33,7 +34,7 @@ def write_csv_single(df: DataFrame, path: str) -> None:
     ``repartition(1)`` (unlike ``coalesce(1)``) keeps the work that produces
     the rows parallel and only gathers the finished rows.
     """
-    df.repartition(1).write.mode("overwrite").options(**CSV_QUOTED).csv(path)
+    df.repartition(1).write.mode("errorifexists").options(**CSV_QUOTED).csv(path)
 
 
 def read_csv_quoted(spark, path: str, schema) -> DataFrame:

@@ -3,10 +3,11 @@
 Reviews are read with Structured Streaming from a landing folder of Parquet
 files. Each micro-batch is aggregated per title and merged into a stored
 counts table by ``foreachBatch``. The table is versioned by batch id: batch
-``n`` reads the newest committed version before ``n`` and writes version
-``n``. If the stream dies after writing a version but before Spark records the
-batch as done, the replay of batch ``n`` rebuilds the same version from the
-same inputs, so no row is counted twice or missed. Late rows are never
+``n`` reads the newest committed version before ``n`` and writes a new
+version ``n``. If the stream dies after writing a version but before Spark
+records the batch as done, the replay of batch ``n`` rebuilds an identical
+version from the same inputs, so no row is counted twice or missed, and no
+earlier folder is ever overwritten. Late rows are never
 dropped: there is no watermark, because the stored table, not the state
 store, holds the totals.
 """
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import uuid
+
 from reviewlens.context import list_children, path_exists
 from reviewlens.sources.tables import BOOK_REVIEWS
 
@@ -29,16 +32,18 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Committed versions as (batch id, folder), oldest first."""
     out = []
     for name in list_children(spark, table_dir):
         if name.startswith("version=") and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
+            out.append((int(name.split("=", 1)[1].split("-", 1)[0]), f"{table_dir}/{name}"))
     return sorted(out)
 
 
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/version={version:012d}"
+def _new_version_path(table_dir: str, batch_id: int) -> str:
+    # Each attempt gets its own folder; a replayed batch writes an identical copy.
+    return f"{table_dir}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     versions = _versions(spark, table_dir)
     if not versions:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(_version_path(table_dir, versions[-1]))
+    return spark.read.schema(COUNTS_SCHEMA).parquet(versions[-1][1])
 
 
 def merge_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
@@ -64,13 +69,13 @@ def merge_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
 def _merge_batch(table_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, table_dir) if v < batch_id]
+        earlier = [v for v in _versions(spark, table_dir) if v[0] < batch_id]
         if earlier:
-            previous = spark.read.schema(COUNTS_SCHEMA).parquet(_version_path(table_dir, earlier[-1]))
+            previous = spark.read.schema(COUNTS_SCHEMA).parquet(earlier[-1][1])
         else:
             previous = spark.createDataFrame([], COUNTS_SCHEMA)
         merged = merge_counts(previous, batch.select("title", "landed_at"))
-        merged.write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
+        merged.write.mode("errorifexists").parquet(_new_version_path(table_dir, batch_id))
 
     return merge
 
