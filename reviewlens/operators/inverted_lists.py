@@ -31,9 +31,11 @@ from reviewlens.operators import neighbors
 FILLER_ROUTE = -1
 MAX_LISTS = 65_536
 # Share of lists each query probes by default. On the weakly clustered test
-# embeddings (2,000 vectors, 45 lists) 30 probes gave a recall of 0.95 and 20
-# probes 0.83; clustered real embeddings need a smaller share.
-PROBE_SHARE = 0.67
+# embeddings (2,000 vectors, 45 lists) 30 probes gave a recall of 0.99, 20
+# probes 0.92 and 15 probes 0.85; clustered real embeddings need a smaller share.
+PROBE_SHARE = 0.5
+# Lists each stored vector is written to (multi-assignment raises recall per probe).
+SPILL = 1
 
 
 def _unit(vec: str) -> tuple:
@@ -56,8 +58,13 @@ def approx_top_k(
     probes: int | None = None,
     seed: int = 42,
     round_digits: int | None = 9,
+    spill: int = SPILL,
 ) -> DataFrame:
-    """``seed_id, rank, <id_col>, similarity`` for every vector against all vectors, approximately."""
+    """``seed_id, rank, <id_col>, similarity`` for every vector against all vectors, approximately.
+
+    Each stored vector sits in its ``spill`` nearest lists and each query
+    probes its ``probes`` nearest lists.
+    """
     valid, unit = _unit(vec_col)
     base = vectors.select(id_col, vec_col, valid.alias("_ivf_ok"), unit.alias("_ivf_unit"))
     dims = base.where("_ivf_ok").groupBy(F.size("_ivf_unit").alias("d")).count().orderBy(F.desc("count")).first()
@@ -78,9 +85,12 @@ def approx_top_k(
             id_col, vec_col, array_to_vector("_ivf_unit").alias("features")
         )
         model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features", predictionCol="_ivf_route").fit(train)
-        members = model.transform(train).select(id_col, vec_col, F.col("_ivf_route").cast("long"))
-        candidates = members.unionByName(fillers)
         centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+        stored = base.where(F.col("_ivf_ok") & (F.size("_ivf_unit") == width))
+        members = _probe(stored, id_col, vec_col, centres, min(spill, lists), width, with_filler=False).select(
+            F.col("seed_id").alias(id_col), F.col("_ivf_qv").alias(vec_col), "_ivf_route"
+        )
+        candidates = members.unionByName(fillers)
         probed = _probe(base, id_col, vec_col, centres, probes, width)
     ranked = neighbors.top_k(
         probed,
@@ -97,8 +107,10 @@ def approx_top_k(
     return ranked.select("seed_id", "rank", id_col, F.col("score").alias("similarity"))
 
 
-def _probe(base: DataFrame, id_col: str, vec_col: str, centres: np.ndarray, probes: int, width: int) -> DataFrame:
-    """One row per (query, probed list), plus the filler list for every query.
+def _probe(
+    base: DataFrame, id_col: str, vec_col: str, centres: np.ndarray, probes: int, width: int, with_filler: bool = True
+) -> DataFrame:
+    """One row per (vector, nearest list), plus the filler list for every vector when ``with_filler``.
 
     The list centres (at most ``MAX_LISTS`` of them) travel with the function.
     """
@@ -110,17 +122,21 @@ def _probe(base: DataFrame, id_col: str, vec_col: str, centres: np.ndarray, prob
         ]
     )
 
+    centre_norms = (centres * centres).sum(axis=1)
+
     def nearest_lists(batches):
         for pdf in batches:
             ids, vecs, routes = [], [], []
             for rid, vec, ok, unit in zip(pdf[id_col], pdf[vec_col], pdf["_ivf_ok"], pdf["_ivf_unit"]):
                 vec_list = None if vec is None else [float(x) if x is not None else None for x in vec]
-                ids.append(rid)
-                vecs.append(vec_list)
-                routes.append(FILLER_ROUTE)
+                if with_filler:
+                    ids.append(rid)
+                    vecs.append(vec_list)
+                    routes.append(FILLER_ROUTE)
                 if ok and unit is not None and len(unit) == width:
-                    sims = centres @ np.asarray(unit, dtype=np.float64)
-                    top = np.argsort(-sims, kind="stable")[:probes]
+                    # Nearest lists by Euclidean distance to the centres, as k-means assigns them.
+                    dist = centre_norms - 2.0 * (centres @ np.asarray(unit, dtype=np.float64))
+                    top = np.argsort(dist, kind="stable")[:probes]
                     for r in top:
                         ids.append(rid)
                         vecs.append(vec_list)
