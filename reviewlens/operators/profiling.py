@@ -98,7 +98,9 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     aggs = []
     for c in df.columns:
         aggs.append(
-            (F.count_distinct(F.col(c)) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("bigint").alias(c)
+            (F.count_distinct(F.col(c)) + F.coalesce(F.max(F.when(F.col(c).isNull(), 1).otherwise(0)), F.lit(0)))
+            .cast("bigint")
+            .alias(c)
         )
     wide = df.agg(*aggs)
     structs = [F.struct(F.lit(c).alias("column"), F.col(c).alias("distinct_count")) for c in df.columns]
