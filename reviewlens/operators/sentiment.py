@@ -14,6 +14,8 @@ and no shuffle, whatever the number of reviews.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def lexicon_entries(lexicon: DataFrame) -> dict[str, tuple[str, float]]:
 
 def _mean_polarity(text: str, entries: dict[str, tuple[str, float]]) -> float:
     """Mean clamped score of the polar words of one cleaned text; 0.0 when there are none."""
-    total, n = 0.0, 0
+    scores = []
     prev1 = prev2 = None
     for token in text.split():
         entry = entries.get(token)
@@ -48,10 +50,10 @@ def _mean_polarity(text: str, entries: dict[str, tuple[str, float]]) -> float:
                     score *= prev2[1]
             elif prev1 is not None and prev1[0] == "negator":
                 score *= prev1[1]
-            total += max(-1.0, min(1.0, score))
-            n += 1
+            scores.append(max(-1.0, min(1.0, score)))
         prev2, prev1 = prev1, entry
-    return total / n if n else 0.0
+    # A correctly rounded sum, so the mean does not depend on summation order.
+    return math.fsum(scores) / len(scores) if scores else 0.0
 
 
 def polarity(clean: Column, lexicon: DataFrame) -> Column:

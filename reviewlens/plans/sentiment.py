@@ -4,26 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens.context import run_folder
 from reviewlens.functions import scores
 from reviewlens.functions.scores import parse_score
 from reviewlens.functions.text import clean_text
 from reviewlens.operators import sampling, sentiment
-from reviewlens.sources.sinks import CSV_QUOTED, read_csv_quoted, write_batches, write_csv_single
+from reviewlens.sources.sinks import CSV_QUOTED, write_batches, write_csv_single
 from reviewlens.sources.tables import REVIEW_TEXT_COLUMNS, read_table
 
 LABEL_COLUMNS = ["review_score", "clean_text", "rating_sentiment", "polarity", "polarity_sentiment"]
-LABELLED_SCHEMA = T.StructType(
-    [
-        T.StructField("review_score", T.IntegerType()),
-        T.StructField("clean_text", T.StringType()),
-        T.StructField("rating_sentiment", T.StringType()),
-        T.StructField("polarity", T.DoubleType()),
-        T.StructField("polarity_sentiment", T.StringType()),
-    ]
-)
 # Source columns that identify a review row as well as the log allows.
 ROW_KEY = REVIEW_TEXT_COLUMNS + ["landed_at"]
 
@@ -45,8 +35,11 @@ def label_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, tables_dir, "labelled_reviews")
     labelled = labelled_reviews(spark, tables_dir, keep=ROW_KEY)
     batched = sampling.hash_batches(labelled, ROW_KEY, n=10, seed=42).select(*LABEL_COLUMNS, "batch")
-    write_batches(batched, path, fmt="csv", **CSV_QUOTED)
-    return read_csv_quoted(spark, path, LABELLED_SCHEMA).select(*LABEL_COLUMNS)
+    # Label once into Parquet (exact types), then export the CSV batches from it.
+    write_batches(batched, f"{path}/table")
+    stored = spark.read.parquet(f"{path}/table")
+    write_batches(stored, f"{path}/csv", fmt="csv", **CSV_QUOTED)
+    return stored.select(*LABEL_COLUMNS)
 
 
 def rating_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,3 +135,43 @@ RATING_LABEL_SQL = f"""SELECT score_raw, review_score, {_LABEL} AS rating_sentim
 RATING_LABEL_COUNTS_SQL = f"""SELECT {_LABEL} AS rating_sentiment, count(*) AS review_count FROM (
   SELECT {_SCORE} AS review_score, {_CLEAN} AS clean_text FROM book_reviews
   WHERE review_text IS NOT NULL AND score_raw IS NOT NULL) WHERE clean_text <> '' GROUP BY 1"""
+
+# Polarity of each distinct text, written as a join of token positions with the lexicon:
+# the token, the one before and the one before that.
+_POLARITY_CTE = rf"""
+texts AS (SELECT DISTINCT review_text FROM book_reviews WHERE review_text IS NOT NULL),
+cleaned AS (
+  SELECT review_text, list_filter(regexp_split_to_array({_CLEAN}, '\s+'), lambda x: x <> '') AS toks FROM texts),
+positions AS (SELECT review_text, toks, unnest(range(1, len(toks) + 1)) AS i FROM cleaned),
+polar AS (
+  SELECT p.review_text, w.value AS v, b1.kind AS k1, b1.value AS v1, b2.kind AS k2, b2.value AS v2
+  FROM positions p
+  JOIN sentiment_lexicon w ON w.word = p.toks[p.i] AND w.kind = 'polar'
+  LEFT JOIN sentiment_lexicon b1 ON p.i > 1 AND b1.word = p.toks[p.i - 1]
+  LEFT JOIN sentiment_lexicon b2 ON p.i > 2 AND b2.word = p.toks[p.i - 2]),
+scores AS (
+  SELECT review_text,
+         greatest(-1.0, least(1.0, v * CASE WHEN k1 = 'intensifier' THEN v1 ELSE 1.0 END
+                                      * CASE WHEN k1 = 'negator' THEN v1
+                                             WHEN k1 = 'intensifier' AND k2 = 'negator' THEN v2 ELSE 1.0 END)) AS score
+  FROM polar),
+polarity AS (
+  SELECT t.review_text, coalesce(round(avg(s.score), 6), 0.0) AS polarity
+  FROM texts t LEFT JOIN scores s USING (review_text) GROUP BY t.review_text)
+"""
+_POLARITY_LABEL = (
+    "CASE WHEN polarity >= 0.3 THEN 'positive' WHEN polarity <= -0.3 THEN 'negative' ELSE 'neutral' END"
+)
+TEXT_POLARITY_SQL = f"WITH {_POLARITY_CTE} SELECT review_text, polarity FROM polarity"
+LABEL_REVIEW_SENTIMENT_SQL = f"""WITH {_POLARITY_CTE},
+rows AS (
+  SELECT {_SCORE} AS review_score, {_CLEAN} AS clean_text, review_text FROM book_reviews
+  WHERE review_text IS NOT NULL AND score_raw IS NOT NULL)
+SELECT r.review_score, r.clean_text, {_LABEL.replace("review_score", "r.review_score")} AS rating_sentiment,
+       p.polarity, {_POLARITY_LABEL.replace("polarity", "p.polarity")} AS polarity_sentiment
+FROM rows r JOIN polarity p USING (review_text) WHERE r.clean_text <> ''"""
+POLARITY_LABEL_SQL = f"""WITH {_POLARITY_CTE},
+rows AS (
+  SELECT {_CLEAN} AS clean_text, review_text FROM book_reviews WHERE review_text IS NOT NULL AND score_raw IS NOT NULL)
+SELECT {_POLARITY_LABEL.replace("polarity", "p.polarity")} AS polarity_sentiment, count(*) AS review_count
+FROM rows r JOIN polarity p USING (review_text) WHERE r.clean_text <> '' GROUP BY 1"""

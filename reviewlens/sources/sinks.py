@@ -20,7 +20,15 @@ def write_batches(df: DataFrame, path: str, fmt: str = "parquet", batch_col: str
     df.write.mode("errorifexists").partitionBy(batch_col).options(**options).format(fmt).save(path)
 
 
-CSV_QUOTED = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"'}
+# Spark's CSV writer trims white space around values unless told not to.
+CSV_QUOTED = {
+    "header": "true",
+    "quoteAll": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
@@ -39,4 +47,4 @@ def write_csv_single(df: DataFrame, path: str) -> None:
 
 def read_csv_quoted(spark, path: str, schema) -> DataFrame:
     """Read back a dataset written by :func:`write_csv_quoted`."""
-    return spark.read.schema(schema).options(header="true", quote='"', escape='"', multiLine="true").csv(path)
+    return spark.read.schema(schema).options(**CSV_QUOTED, multiLine="true").csv(path)

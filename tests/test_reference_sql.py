@@ -53,15 +53,24 @@ CASES = {
     "rating_label": (sentiment.rating_label, sentiment.RATING_LABEL_SQL),
     "rating_label_counts": (sentiment.rating_label_counts, sentiment.RATING_LABEL_COUNTS_SQL),
     "item_neighbors": (serving.item_neighbors, serving.ITEM_NEIGHBORS_SQL),
+    "text_polarity": (sentiment.text_polarity, sentiment.TEXT_POLARITY_SQL),
+    "label_review_sentiment": (sentiment.label_review_sentiment, sentiment.LABEL_REVIEW_SENTIMENT_SQL),
+    "polarity_label": (sentiment.polarity_label, sentiment.POLARITY_LABEL_SQL),
 }
 
 
+POLARITY_JOBS = {"text_polarity", "label_review_sentiment", "polarity_label"}
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_root, dataset, name):
     job, sql = CASES[name]
     tables_dir = f"{data_root}/{dataset}"
-    assert_same(job(spark, tables_dir), tables_dir, sql)
+    # A mean that falls on a half at the sixth decimal may round either way
+    # depending on summation order, so polarity is compared to five decimals.
+    digits = 5 if name in POLARITY_JOBS else 6
+    assert_same(job(spark, tables_dir), tables_dir, sql, digits=digits)
 
 
 def test_title_counts_sql_is_plain_aggregate(data_root):
