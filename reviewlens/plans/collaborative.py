@@ -329,3 +329,22 @@ FROM rec_requests r LEFT JOIN kept_users u ON r.user_id = u.user_id"""
 INCREMENTAL_INTERACTIONS_SQL = f"""WITH {_RATINGS_CTE}
 SELECT user_id, item_id, avg(rating) AS rating, count(rating) AS rating_count
 FROM parsed WHERE user_id IS NOT NULL GROUP BY user_id, item_id HAVING count(rating) > 0"""
+
+
+def _hash_order_sql(salt: str) -> str:
+    """Rows of the interactions with their position in the seeded md5 order of the sampling operators."""
+    u = (
+        "CAST(CAST(('0x' || substr(md5(concat_ws(chr(1), '42', '" + salt + "', "
+        "coalesce('v' || user_id, 'n'), coalesce('v' || item_id, 'n'))), 1, 8)) AS UBIGINT) AS DOUBLE) / 4294967296.0"
+    )
+    return (
+        f"hashed AS (SELECT user_id, item_id, rating, {u} AS u FROM interactions), "
+        "ordered AS (SELECT *, row_number() OVER (ORDER BY u, user_id NULLS FIRST, item_id NULLS FIRST) - 1 AS pos, "
+        "count(*) OVER () AS n FROM hashed)"
+    )
+
+
+ASSIGN_BATCHES_SQL = f"""WITH {_RATINGS_CTE}, {_hash_order_sql('batch')}
+SELECT user_id, item_id, rating, CAST(floor(pos * 10 / n) + 1 AS INTEGER) AS batch FROM ordered"""
+TRAIN_TEST_SPLIT_SQL = f"""WITH {_RATINGS_CTE}, {_hash_order_sql('holdout')}
+SELECT user_id, item_id, rating, CASE WHEN pos < round(0.8 * n) THEN 'train' ELSE 'test' END AS part FROM ordered"""

@@ -18,6 +18,8 @@ CASES = {
     "build_training_set": (collaborative.build_training_set, collaborative.BUILD_TRAINING_SET_SQL),
     "fit_id_index": (collaborative.fit_id_index, collaborative.FIT_ID_INDEX_SQL),
     "build_numeric_training_set": (collaborative.build_numeric_training_set, collaborative.BUILD_NUMERIC_TRAINING_SET_SQL),
+    "assign_batches": (collaborative.assign_batches, collaborative.ASSIGN_BATCHES_SQL),
+    "train_test_split": (collaborative.train_test_split, collaborative.TRAIN_TEST_SPLIT_SQL),
     "encode_ids": (collaborative.encode_ids, collaborative.ENCODE_IDS_SQL),
     "known_users": (collaborative.known_users, collaborative.KNOWN_USERS_SQL),
     "incremental_interactions_merge": (
