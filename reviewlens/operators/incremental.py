@@ -120,9 +120,11 @@ def merge_landing_days(
     pending = sorted(d for d in days if d not in done and (base is None or d > base))
     if pending:
         lo, hi = pending[0], pending[-1] + dt.timedelta(days=1)
+        # Wall-clock bounds as TIMESTAMP_NTZ literals, so the session time zone plays no part;
+        # the range lets Parquet skip row groups outside the pending days.
         window = reviews.where(
-            (F.col(day_col) >= F.lit(dt.datetime.combine(lo, dt.time())))
-            & (F.col(day_col) < F.lit(dt.datetime.combine(hi, dt.time())))
+            (F.col(day_col) >= F.lit(lo.isoformat()).cast("timestamp_ntz"))
+            & (F.col(day_col) < F.lit(hi.isoformat()).cast("timestamp_ntz"))
         )
         partials = day_partials(window, day_col).where(F.col("day").isin(pending))
         (
