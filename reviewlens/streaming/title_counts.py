@@ -1,15 +1,18 @@
 """Running review counts per title while reviews land, with restart safety.
 
 Reviews are read with Structured Streaming from a landing folder of Parquet
-files. Each micro-batch is aggregated per title and merged into a stored
-counts table by ``foreachBatch``. The table is versioned by batch id: batch
-``n`` reads the newest committed version before ``n`` and writes a new
-version ``n``. If the stream dies after writing a version but before Spark
-records the batch as done, the replay of batch ``n`` rebuilds an identical
-version from the same inputs, so no row is counted twice or missed, and no
-earlier folder is ever overwritten. Late rows are never
-dropped: there is no watermark, because the stored table, not the state
-store, holds the totals.
+files. ``foreachBatch`` aggregates each micro-batch per title and appends that
+small delta as its own folder, named by batch id, so a batch costs the size of
+the batch, not of the table. Every ``compact_after`` deltas are folded into a
+new base. The counts table is the newest base plus the later deltas,
+re-aggregated by title.
+
+Restarts: progress lives in the stream checkpoint. If the stream dies after a
+delta is written but before Spark records the batch as done, the replayed
+batch writes a second, identical delta for the same batch id; readers use one
+committed delta per batch id, so no row is counted twice or missed, and no
+folder is ever overwritten. Late rows are never dropped: there is no
+watermark, because the stored table, not the state store, holds the totals.
 """
 
 from __future__ import annotations
@@ -32,52 +35,66 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """Committed versions as (batch id, folder), oldest first."""
-    out = []
-    for name in list_children(spark, table_dir):
-        if name.startswith("version=") and path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
-            out.append((int(name.split("=", 1)[1].split("-", 1)[0]), f"{table_dir}/{name}"))
-    return sorted(out)
+COMPACT_AFTER = 20
 
 
-def _new_version_path(table_dir: str, batch_id: int) -> str:
-    # Each attempt gets its own folder; a replayed batch writes an identical copy.
-    return f"{table_dir}/version={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+def _committed(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """batch id -> one committed folder (the first by name) among ``prefix``-named children."""
+    out: dict[int, str] = {}
+    for name in sorted(list_children(spark, folder)):
+        if name.startswith(prefix) and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            batch_id = int(name.split("=", 1)[1].split("-", 1)[0])
+            out.setdefault(batch_id, f"{folder}/{name}")
+    return out
+
+
+def _new_path(folder: str, prefix: str, batch_id: int) -> str:
+    return f"{folder}/{prefix}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def _parts(spark: SparkSession, table_dir: str) -> tuple[int, list[str]]:
+    """(batch id covered by the newest base or -1, folders to combine: base first, then later deltas)."""
+    bases = _committed(spark, f"{table_dir}/base", "upto=")
+    upto = max(bases) if bases else -1
+    deltas = _committed(spark, f"{table_dir}/deltas", "batch=")
+    folders = ([bases[upto]] if bases else []) + [deltas[b] for b in sorted(deltas) if b > upto]
+    return upto, folders
+
+
+def aggregate_counts(parts: DataFrame) -> DataFrame:
+    """Per title: summed counts and latest landing time (NULL title is its own group)."""
+    return parts.groupBy("title").agg(
+        F.sum("review_count").cast("bigint").alias("review_count"), F.max("last_landed_at").alias("last_landed_at")
+    )
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed counts table; empty when nothing has landed yet."""
-    versions = _versions(spark, table_dir)
-    if not versions:
+    """The counts table: newest base plus later deltas; empty when nothing has landed yet."""
+    _, folders = _parts(spark, table_dir)
+    if not folders:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(versions[-1][1])
+    return aggregate_counts(spark.read.schema(COUNTS_SCHEMA).parquet(*folders))
 
 
-def merge_counts(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's per-title counts to the running totals (NULL title is its own group)."""
-    fresh = batch.groupBy("title").agg(
+def batch_counts(batch: DataFrame) -> DataFrame:
+    """One micro-batch's per-title counts and latest landing time."""
+    return batch.groupBy("title").agg(
         F.count(F.lit(1)).alias("review_count"), F.max("landed_at").alias("last_landed_at")
     )
-    return (
-        previous.unionByName(fresh)
-        .groupBy("title")
-        .agg(F.sum("review_count").cast("bigint").alias("review_count"), F.max("last_landed_at").alias("last_landed_at"))
-    )
 
 
-def _merge_batch(table_dir: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
+def _append_batch(table_dir: str, compact_after: int):
+    def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, table_dir) if v[0] < batch_id]
-        if earlier:
-            previous = spark.read.schema(COUNTS_SCHEMA).parquet(earlier[-1][1])
-        else:
-            previous = spark.createDataFrame([], COUNTS_SCHEMA)
-        merged = merge_counts(previous, batch.select("title", "landed_at"))
-        merged.write.mode("errorifexists").parquet(_new_version_path(table_dir, batch_id))
+        delta = _new_path(f"{table_dir}/deltas", "batch=", batch_id)
+        batch_counts(batch.select("title", "landed_at")).write.mode("errorifexists").parquet(delta)
+        upto, folders = _parts(spark, table_dir)
+        if len(folders) > compact_after:
+            covered = max(upto, batch_id)
+            merged = aggregate_counts(spark.read.schema(COUNTS_SCHEMA).parquet(*folders))
+            merged.write.mode("errorifexists").parquet(_new_path(f"{table_dir}/base", "upto=", covered))
 
-    return merge
+    return append
 
 
 def run_title_counts(
@@ -86,6 +103,7 @@ def run_title_counts(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
+    compact_after: int = COMPACT_AFTER,
 ) -> None:
     """Consume every file now in ``source_dir`` and update the counts table, then stop.
 
@@ -99,7 +117,7 @@ def run_title_counts(
         .select("title", "landed_at")
     )
     query = (
-        stream.writeStream.foreachBatch(_merge_batch(table_dir))
+        stream.writeStream.foreachBatch(_append_batch(table_dir, compact_after))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -21,10 +21,20 @@ def test_title_counts_resume_without_double_counting(spark, data_root, scratch_d
     landing = scratch_dir + "/landing"
     _land(reviews.where(F.col("landed_at") < cut), landing, 1)
     table, checkpoint = scratch_dir + "/counts", scratch_dir + "/cp"
-    title_counts.run_title_counts(spark, landing, table, checkpoint)
+    title_counts.run_title_counts(spark, landing, table, checkpoint, compact_after=2)
     _land(reviews.where(F.col("landed_at") >= cut), landing, 2)
-    title_counts.run_title_counts(spark, landing, table, checkpoint)
-    title_counts.run_title_counts(spark, landing, table, checkpoint)
+    title_counts.run_title_counts(spark, landing, table, checkpoint, compact_after=2)
+    title_counts.run_title_counts(spark, landing, table, checkpoint, compact_after=2)
+    assert_same(title_counts.read_counts(spark, table), tables, title_counts.TITLE_COUNTS_SQL)
+
+
+def test_replayed_batch_is_counted_once(spark, data_root, scratch_dir):
+    tables = f"{data_root}/sf0.001"
+    reviews = read_table(spark, tables, "book_reviews").select("title", "landed_at")
+    table = scratch_dir + "/counts"
+    append = title_counts._append_batch(table, compact_after=100)
+    append(reviews, 0)
+    append(reviews, 0)  # the same batch again, as after a crash before the batch was recorded
     assert_same(title_counts.read_counts(spark, table), tables, title_counts.TITLE_COUNTS_SQL)
 
 
