@@ -175,3 +175,24 @@ rows AS (
   SELECT {_CLEAN} AS clean_text, review_text FROM book_reviews WHERE review_text IS NOT NULL AND score_raw IS NOT NULL)
 SELECT {_POLARITY_LABEL.replace("polarity", "p.polarity")} AS polarity_sentiment, count(*) AS review_count
 FROM rows r JOIN polarity p USING (review_text) WHERE r.clean_text <> '' GROUP BY 1"""
+
+_ROW_HASH = (
+    "CAST(CAST(('0x' || substr(md5(concat_ws(chr(1), '42', 'rebalance', "
+    + ", ".join(f"coalesce('v' || CAST({c} AS VARCHAR), 'n')" for c in ROW_KEY)
+    + ")), 1, 8)) AS UBIGINT) AS DOUBLE) / 4294967296.0"
+)
+BALANCED_SENTIMENT_SET_SQL = f"""WITH {_POLARITY_CTE},
+eligible AS (
+  SELECT r.*, {_SCORE} AS review_score, {_CLEAN} AS clean_text FROM book_reviews r
+  WHERE review_text IS NOT NULL AND score_raw IS NOT NULL),
+labelled AS (
+  SELECT e.*, p.polarity, {_POLARITY_LABEL.replace("polarity", "p.polarity")} AS sentiment
+  FROM eligible e JOIN polarity p USING (review_text)
+  WHERE e.clean_text <> '' AND e.review_score BETWEEN 1 AND 5),
+positives AS (
+  SELECT *, row_number() OVER (ORDER BY {_ROW_HASH}, {", ".join(c + " NULLS FIRST" for c in ROW_KEY)}) - 1 AS pos,
+         count(*) OVER () AS n
+  FROM labelled WHERE sentiment = 'positive')
+SELECT review_score, clean_text, sentiment, polarity FROM labelled WHERE sentiment <> 'positive'
+UNION ALL
+SELECT review_score, clean_text, sentiment, polarity FROM positives WHERE pos < round(0.2 * n)"""

@@ -58,10 +58,11 @@ CASES = {
     "text_polarity": (sentiment.text_polarity, sentiment.TEXT_POLARITY_SQL),
     "label_review_sentiment": (sentiment.label_review_sentiment, sentiment.LABEL_REVIEW_SENTIMENT_SQL),
     "polarity_label": (sentiment.polarity_label, sentiment.POLARITY_LABEL_SQL),
+    "balanced_sentiment_set": (sentiment.balanced_sentiment_set, sentiment.BALANCED_SENTIMENT_SET_SQL),
 }
 
 
-POLARITY_JOBS = {"text_polarity", "label_review_sentiment", "polarity_label"}
+POLARITY_JOBS = {"text_polarity", "label_review_sentiment", "polarity_label", "balanced_sentiment_set"}
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
