@@ -294,3 +294,12 @@ bounds AS (SELECT min(review_count) AS lo, max(review_count) AS hi FROM filled)
 SELECT title, review_count,
        CASE WHEN hi = lo THEN 0.5 ELSE (review_count - lo)::DOUBLE / (hi - lo) END AS popularity
 FROM filled, bounds"""
+# Connected item ids as a recursive closure over item pairs sharing a title (fine for
+# test-sized groups; the job itself propagates minimum labels instead).
+EDITION_GROUPS_SQL = """WITH RECURSIVE
+links AS (SELECT DISTINCT item_id, title FROM book_reviews WHERE title IS NOT NULL),
+pairs AS (SELECT DISTINCT a.item_id AS i, b.item_id AS j FROM links a JOIN links b USING (title)),
+reach(i, j) AS (SELECT i, j FROM pairs UNION SELECT r.i, p.j FROM reach r JOIN pairs p ON r.j = p.i),
+groups AS (SELECT i AS item_id, min(j) AS group_id, count(DISTINCT j) AS group_size FROM reach GROUP BY i)
+SELECT d.item_id, coalesce(g.group_id, d.item_id) AS group_id, coalesce(g.group_size, 1) AS group_size
+FROM (SELECT DISTINCT item_id FROM book_reviews) d LEFT JOIN groups g USING (item_id)"""

@@ -35,6 +35,7 @@ CASES = {
     "lookup_title": (content.lookup_title, content.LOOKUP_TITLE_SQL),
     "build_image_catalog": (content.build_image_catalog, content.BUILD_IMAGE_CATALOG_SQL),
     "build_item_titles": (content.build_item_titles, content.BUILD_ITEM_TITLES_SQL),
+    "edition_groups": (content.edition_groups, content.EDITION_GROUPS_SQL),
     "split_in_half": (content.split_in_half, content.SPLIT_IN_HALF_SQL),
     "dropped_catalog_rows": (content.dropped_catalog_rows, content.DROPPED_CATALOG_ROWS_SQL),
     "tokenize_titles": (content.tokenize_titles, content.TOKENIZE_TITLES_SQL),
