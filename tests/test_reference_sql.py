@@ -39,6 +39,7 @@ CASES = {
     "split_in_half": (content.split_in_half, content.SPLIT_IN_HALF_SQL),
     "dropped_catalog_rows": (content.dropped_catalog_rows, content.DROPPED_CATALOG_ROWS_SQL),
     "tokenize_titles": (content.tokenize_titles, content.TOKENIZE_TITLES_SQL),
+    "remove_stop_words": (content.remove_stop_words, content.REMOVE_STOP_WORDS_SQL),
     "tokenize_authors": (content.tokenize_authors, content.TOKENIZE_AUTHORS_SQL),
     "tokenize_categories": (content.tokenize_categories, content.TOKENIZE_CATEGORIES_SQL),
     "scale_popularity": (content.scale_popularity, content.SCALE_POPULARITY_SQL),
