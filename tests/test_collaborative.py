@@ -79,3 +79,15 @@ def test_holdout_evaluation_laws(spark, small):
     preds = jobs.predict_ratings(spark, small)
     agg = jobs.rmse(spark, small).first()
     assert agg.scored == preds.count()
+
+
+def test_block_count_sets_the_parallelism_of_training(spark):
+    ratings = spark.createDataFrame(
+        [(u, i, float(1 + (u * 7 + i) % 5)) for u in range(12) for i in range(9) if (u + i) % 3],
+        "user_index int, item_index int, rating float",
+    )
+    model = collaborative.train_als(ratings, collaborative.AlsParams(max_iter=2, num_blocks=3))
+    assert model.userFactors.rdd.getNumPartitions() == 3
+    assert model.itemFactors.rdd.getNumPartitions() == 3
+    default = collaborative.train_als(ratings, collaborative.AlsParams(max_iter=2))
+    assert default.userFactors.rdd.getNumPartitions() == max(10, spark.sparkContext.defaultParallelism)
