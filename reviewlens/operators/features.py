@@ -116,7 +116,12 @@ def fit_content_features(filled_catalog: DataFrame, params: FeatureParams = Feat
     """Fit the pipeline on every filled content catalog row (repeats included)."""
     data = filled_catalog.select(
         "title", "authors", "categories", F.col("review_count").cast("double").alias("review_count")
-    ).persist()
+    )
+    if params.num_partitions == 1:
+        # Word2Vec's updates follow row order, and rows leave a shuffle in whatever
+        # order its blocks arrive; one partition in a fixed order makes the fit repeatable.
+        data = data.repartition(1).sortWithinPartitions("title", "authors", "categories", "review_count")
+    data = data.persist()
     # Four stages are fitted, each with its own pass over the catalog; keep it cached meanwhile.
     try:
         return content_pipeline(params).fit(data)

@@ -113,3 +113,20 @@ def test_similar_items_rank_laws(spark, data_root):
         assert sims == sorted(sims, reverse=True)
     hyb = serving.hybrid_recommendations(spark, tables)
     assert hyb.where(F.col("als_score").isNull() & F.col("content_score").isNull()).count() == 0
+
+
+def test_word_vectors_do_not_depend_on_row_order(spark):
+    rows = [
+        (f"Title {i}", f"['Author {i % 7}', 'Author {(i * 3) % 11}']", f"['Genre {i % 5}']", float(1 + i % 9))
+        for i in range(120)
+    ]
+    schema = "title string, authors string, categories string, review_count double"
+    forward = spark.createDataFrame(rows, schema).repartition(3)
+    backward = spark.createDataFrame(rows[::-1], schema).repartition(5)
+
+    def author_vectors(df):
+        model = features.fit_content_features(df)
+        out = features.transform(model, df).select("authors", "author_vector").collect()
+        return {r.authors: tuple(r.author_vector.toArray()) for r in out}
+
+    assert author_vectors(forward) == author_vectors(backward)
