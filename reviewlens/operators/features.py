@@ -10,8 +10,9 @@ The 581-wide item vector concatenates, without weighting:
 * 580: the review count min-max scaled to [0, 1] (0.5 when constant).
 
 Word2Vec keeps its vocabulary on the driver and trains in ``num_partitions``
-partitions (one by default, which is what makes it repeatable); raise it for
-very large catalogs.
+partitions. With the default of one, the fit input is put in one partition in a
+fixed order first, so the same catalog gives the same vectors however its rows
+were partitioned; raise it for very large catalogs at the cost of that.
 """
 
 from __future__ import annotations
