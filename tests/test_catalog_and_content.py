@@ -130,3 +130,19 @@ def test_word_vectors_do_not_depend_on_row_order(spark):
         return {r.authors: tuple(r.author_vector.toArray()) for r in out}
 
     assert author_vectors(forward) == author_vectors(backward)
+
+
+def test_title_words_drop_stop_words_and_split_non_ascii(spark):
+    # Titles reach the tokenizer non-NULL: the content catalog keeps only rows with a title.
+    titles = spark.createDataFrame(
+        [("The Keeper's Map, Vol. 2",), ("Of the And",), ("Délsa",), ("THE_END of Days",), ("",)],
+        "title string",
+    )
+    tokens = features.title_tokenizer().transform(titles)
+    out = {r.title: (r.title_tokens, r.title_words) for r in features.stop_words().transform(tokens).collect()}
+    assert out["The Keeper's Map, Vol. 2"] == (["the", "keeper", "s", "map", "vol", "2"], ["keeper", "map", "vol", "2"])
+    assert out["Of the And"][1] == []
+    assert out["Délsa"] == (["d", "lsa"], ["d", "lsa"])
+    assert out["THE_END of Days"][1] == ["the_end", "days"]
+    assert out[""] == ([], [])
+    assert len(content.ENGLISH_STOP_WORDS) == 181 and {"the", "of", "and", "s"} <= set(content.ENGLISH_STOP_WORDS)
