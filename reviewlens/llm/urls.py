@@ -128,7 +128,9 @@ def judge_urls(
         rows = VectorAssembler(inputCols=names, outputCol="x").transform(rows)
         share = min(1.0, sample_rows / total["n"])
         sample = rows.where(F.col("label").isNotNull() & (F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share * 1_000_000))
-        trees = GBTClassifier(featuresCol="x", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(sample.select("x", "label").repartition(4))
+        sample = sample.select("x", "label").repartition(4).persist()
+        trees = GBTClassifier(featuresCol="x", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(sample)
+        sample.unpersist()
         scored = trees.transform(rows).withColumn("block_score", F.element_at(vector_to_array("probability"), 2))
     verdict = F.coalesce("ruled", F.when(F.col("block_score") >= 0.5, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_score")
