@@ -75,7 +75,7 @@ def mix_sources(docs: DataFrame, seed: int = SEED, bucket_rows: int = BUCKET_ROW
     targets = source_targets(held.groupBy("src", "no_src").agg(F.sum("words").alias("source_size")))
     before = Window.partitionBy("src", "no_src").orderBy("class", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = held.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n", "words").join(targets, ["src", "no_src"])
-    rate = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rank = F.col("first") + F.row_number().over(Window.partitionBy(*place).orderBy("size", "tie"))
     offset = uniform_hash(seed, "mix", ["src", "no_src"])
     reached = lambda i: F.floor(F.col("offset") + F.col("rate") * i)

@@ -2,8 +2,8 @@
 
 The trees see lexical features only: lengths, path depth, digit ratio, entropy,
 parameter counts, and how often labelled URLs with the same host suffix are unwanted.
-URLs are labelled by a list of words that name unwanted sites; the trees carry this
-over to hosts that look alike but avoid those words.
+The caller says which URLs are labelled, and how. By default every URL is, by whether
+its host holds a word that names unwanted sites; better labels give better trees.
 """
 
 from __future__ import annotations
@@ -103,16 +103,19 @@ def is_unwanted(host: Column, words: list[str] = UNWANTED_WORDS) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: tuple[Rule, ...] = RULES, words: list[str] = UNWANTED_WORDS, sample_rows: int = SAMPLE_ROWS
+    pages: DataFrame, rules: tuple[Rule, ...] = RULES, label: Column | None = None, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, block_score`` for every row (``page_id, url``).
 
     A fitting rule decides; otherwise the trees do, and ``block_score`` is their
-    probability to block. NULL URLs are judged as empty ones. If the words label
-    no URL or all of them, URLs without a rule are allowed, with score 0.
+    probability to block. ``label`` is a condition on ``page_id, host, path``: whether
+    the URL is unwanted, NULL if unknown. NULL URLs are judged as empty ones and have no
+    label by default. Without labels of both kinds, URLs without a rule are allowed, with score 0.
     """
+    if label is None:
+        label = F.when(F.col("host") != "", is_unwanted(F.col("host")))
     rows = _with_features(with_rule(with_parts(pages.select(F.col("page_id").cast("long"), "url")), rules))
-    rows = rows.withColumn("label", F.when(F.col("host") != "", is_unwanted(F.col("host"), words).cast("double")))
+    rows = rows.withColumn("label", label.cast("double"))
     total = rows.agg(F.sum("label").alias("blocked"), F.count("label").alias("n")).first()
     if not total["n"] or total["blocked"] in (0, total["n"]):
         scored = rows.withColumn("block_score", F.lit(0.0))
