@@ -64,8 +64,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
-def anchors(seeds: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """Positions with the least seed hash in some window; ``whole`` says where a window lies in one text."""
+def anchors(seeds: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Positions with the least seed hash in some window of a text; ``text_of`` gives the text of each word.
+
+    Where words repeat over and over, the same seed wins at every step; of such a
+    chain only so many stay that every window still has one.
+    """
+    whole = text_of[: 1 - MIN_WORDS] == text_of[MIN_WORDS - 1 :]
     least = seeds & ~np.uint64(0xFFFFFF) | np.arange(len(seeds), dtype=np.uint64)
     span, width = 1, REACH + 1
     while 2 * span <= width:
@@ -73,7 +78,14 @@ def anchors(seeds: np.ndarray, whole: np.ndarray) -> np.ndarray:
         span *= 2
     if span < width:
         least = np.minimum(least[: span - width], least[width - span :])
-    return np.unique((least[: len(whole)][whole] & np.uint64(0xFFFFFF)).astype(np.int64))
+    at = np.unique((least[: len(whole)][whole] & np.uint64(0xFFFFFF)).astype(np.int64))
+    chained = (seeds[at[1:]] == seeds[at[:-1]]) & (text_of[at[1:]] == text_of[at[:-1]])
+    kept, last = np.ones(len(at), bool), 0
+    for i in (np.flatnonzero(chained[1:] & chained[:-1]) + 1).tolist():
+        if kept[i - 1]:
+            last = at[i - 1]
+        kept[i] = at[i + 1] - last > width
+    return at[kept]
 
 
 def sparse_suffixes(docs: DataFrame) -> DataFrame:
@@ -93,7 +105,7 @@ def sparse_suffixes(docs: DataFrame) -> DataFrame:
             for j in range(SEED_WORDS):
                 seeds = seeds * np.uint64(ODD) + hashes[j : j + len(seeds)]
             seeds = _mixed(seeds)
-            at = anchors(seeds, text_of[: 1 - MIN_WORDS] == text_of[MIN_WORDS - 1 :])
+            at = anchors(seeds, text_of)
             codes = np.maximum(hashes >> np.uint64(48), 1).astype(">u2")
             text = text_of[at]
 
