@@ -222,18 +222,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     All columns are kept as they are. Rows of which nothing is left go.
     """
     spans = repeated_passages(docs).groupBy("row").agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
-    held = docs.select(F.struct(*docs.columns).alias("doc"), "text", F.xxhash64("doc_id", "text").alias("row")).join(spans, "row", "left")
+    held = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row")).join(spans, "row", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "text"):
             spans = [s and [(x["start_word"], x["end_word"]) for x in s] for s in rows.column("spans").to_pylist()]
-            new = pa.array([without_words(t, s).decode() for t, s in zip(texts, spans)], pa.string())
+            new = pa.array([without_words(t, s).decode() if s else None for t, s in zip(texts, spans)], pa.string())
             yield pa.RecordBatch.from_arrays([rows.column("doc"), new], ["doc", "left"])
 
     schema = StructType([held.schema["doc"]]).add("left", "string")
-    changed = held.where("spans is not null").select("doc", "text", "spans").mapInArrow(cut, schema).where("trim(left) <> ''")
-    changed = changed.select(*[F.col("left").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
-    return held.where("spans is null").select("doc.*").union(changed)
+    done = held.select("doc", F.col("doc.text").alias("text"), "spans").mapInArrow(cut, schema).where("left is null or trim(left) <> ''")
+    return done.select(*[F.coalesce("left", "doc.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
