@@ -98,6 +98,22 @@ def run_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{dataset_root(spark, tables_dir)}/{name}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def input_stamp(spark: SparkSession, tables_dir: str, *tables: str) -> str:
+    """Short digest of the files behind some input tables: their names, sizes and times.
+
+    Stored fits and copies carry it in their path, so they are found again only
+    while their input is the same. The driver lists files, it reads none.
+    """
+    found = []
+    for table in sorted(tables):
+        fs, path = _hadoop_path(spark, f"{tables_dir.rstrip('/')}/{table}.parquet")
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{table} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
+
+
 def latest_committed(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
     """The newest ``run=`` child of ``folder`` whose commit ``marker`` exists, if any."""
     runs = [n for n in list_children(spark, folder) if n.startswith("run=")]

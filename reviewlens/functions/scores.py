@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A number in decimal notation, exponent allowed.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -17,10 +21,11 @@ def _col(c: Column | str) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """Score text trimmed of surrounding white space and read as a double.
 
-    Text that is not a number gives NULL; nothing raises.
+    Only decimal numbers count: other text, such as ``NaN``, ``Infinity`` or ``5d``,
+    gives NULL; nothing raises.
     """
     trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return trimmed.try_cast("double")
+    return F.when(trimmed.rlike(DECIMAL), trimmed.try_cast("double"))
 
 
 def parse_score(c: Column | str) -> Column:

@@ -28,9 +28,9 @@ class AlsParams:
     seed: int = 42
     nonnegative: bool = True
     checkpoint_interval: int = 5
-    # User and item blocks per half-iteration, i.e. its task count. None uses the
-    # cluster's default parallelism, never fewer than ALS's own default of 10.
-    num_blocks: int | None = None
+    # User and item blocks per half-iteration, i.e. its task count. Factors depend on
+    # it, so it is part of the parameters and never taken from the cluster.
+    num_blocks: int = 10
 
 
 @dataclass
@@ -70,7 +70,6 @@ def train_als(
 ) -> ALSModel:
     """Fit explicit-feedback, non-negative ALS; predictions are not clipped."""
     ensure_checkpoint_dir(ratings.sparkSession)
-    blocks = params.num_blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
@@ -83,8 +82,8 @@ def train_als(
         itemCol=item_col,
         ratingCol=rating_col,
         checkpointInterval=params.checkpoint_interval,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=params.num_blocks,
+        numItemBlocks=params.num_blocks,
     )
     return als.fit(ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias(rating_col)))
 

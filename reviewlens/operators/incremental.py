@@ -15,8 +15,10 @@ log-structured:
   ``compact_after`` deltas have piled up.
 
 The current table is the newest base plus the later deltas, re-aggregated by
-key. A day that already has a delta (or is covered by a base) is never merged
-again, and a stopped run resumes at the first day without one.
+key. Rows can still land on the newest merged day, so no base holds that day yet:
+each run counts its rows again and, if there are more, appends what is missing as
+further partial sums. A day that shows up before the newest base is merged too, and
+a new base is then built from all deltas. A stopped run resumes where it ended.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.context import list_children, path_exists
+from reviewlens.context import ensure_checkpoint_dir, list_children, path_exists
 from reviewlens.functions.scores import parse_decimal
 
 STATE_SCHEMA = T.StructType(
@@ -106,27 +108,46 @@ def read_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return _aggregate(state) if (base is None or deltas) else state
 
 
+def _missing(day: DataFrame, stored: DataFrame) -> DataFrame:
+    """Partial sums that ``stored`` lacks to equal those of ``day``."""
+    known = stored.groupBy("day", "user_id", "item_id").agg(
+        (-F.sum("rating_sum")).alias("rating_sum"), (-F.sum("rating_count")).alias("rating_count")
+    )
+    return (
+        day.unionByName(known)
+        .groupBy("day", "user_id", "item_id")
+        .agg(F.sum("rating_sum").alias("rating_sum"), F.sum("rating_count").alias("rating_count"))
+        .where(F.col("rating_count") != 0)
+    )
+
+
 def merge_landing_days(
     reviews: DataFrame,
     table_dir: str,
     day_col: str = "landed_at",
     compact_after: int = COMPACT_AFTER,
 ) -> list[dt.date]:
-    """Merge every landing day (date of ``day_col``) not merged yet; returns the days merged."""
+    """Merge all landing days (dates of ``day_col``) that are new or have grown since; returns these days.
+
+    Only the newest merged day can grow.
+    """
     spark = reviews.sparkSession
-    base, deltas = merged_days(spark, table_dir)
-    done = set(deltas)
+    ensure_checkpoint_dir(spark)
+    base, _ = merged_days(spark, table_dir)
+    done = _days_in(spark, f"{table_dir}/deltas", "day=")
     days = [r[0] for r in reviews.select(F.to_date(F.col(day_col)).alias("d")).distinct().collect() if r[0] is not None]
-    pending = sorted(d for d in days if d not in done and (base is None or d > base))
+    pending = sorted(set(days) - set(done))
+    grown = []
+    if done:
+        newest = done[-1]
+        stored = spark.read.parquet(f"{table_dir}/deltas").where(F.col("day") == F.lit(newest))
+        # Checkpointed, as the rows are added to the folder they are compared with.
+        missing = _missing(day_partials(_landed(reviews, day_col, newest, newest), day_col), stored).checkpoint()
+        if not missing.isEmpty():
+            missing.write.mode("append").partitionBy("day").parquet(f"{table_dir}/deltas")
+            grown = [newest]
     if pending:
-        lo, hi = pending[0], pending[-1] + dt.timedelta(days=1)
-        # Wall-clock bounds as TIMESTAMP_NTZ literals, so the session time zone plays no part;
-        # the range lets Parquet skip row groups outside the pending days.
-        window = reviews.where(
-            (F.col(day_col) >= F.lit(lo.isoformat()).cast("timestamp_ntz"))
-            & (F.col(day_col) < F.lit(hi.isoformat()).cast("timestamp_ntz"))
-        )
-        partials = day_partials(window, day_col).where(F.col("day").isin(pending))
+        partials = day_partials(_landed(reviews, day_col, pending[0], pending[-1]), day_col).where(F.col("day").isin(pending))
         (
             partials.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -134,19 +155,39 @@ def merge_landing_days(
             .parquet(f"{table_dir}/deltas")
         )
     _, deltas = merged_days(spark, table_dir)
-    if len(deltas) > compact_after:
+    if base is not None and any(d <= base for d in pending):
+        compact(spark, table_dir, rebuild=True)
+    elif len(deltas) > compact_after:
         compact(spark, table_dir)
-    return pending
+    return sorted(pending + grown)
 
 
-def compact(spark: SparkSession, table_dir: str) -> dt.date | None:
-    """Fold the newest base and all later deltas into a new base."""
-    base, deltas = merged_days(spark, table_dir)
-    if not deltas:
+def _landed(reviews: DataFrame, day_col: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows landed from ``first`` to ``last``.
+
+    The bounds are wall-clock TIMESTAMP_NTZ literals, so the session time zone plays no
+    part, and Parquet can skip row groups outside of them.
+    """
+    end = last + dt.timedelta(days=1)
+    return reviews.where(
+        (F.col(day_col) >= F.lit(first.isoformat()).cast("timestamp_ntz"))
+        & (F.col(day_col) < F.lit(end.isoformat()).cast("timestamp_ntz"))
+    )
+
+
+def compact(spark: SparkSession, table_dir: str, rebuild: bool = False) -> dt.date | None:
+    """Fold the newest base and all later deltas but the newest into a new base; with ``rebuild``, all deltas but it."""
+    base, later = merged_days(spark, table_dir)
+    days = _days_in(spark, f"{table_dir}/deltas", "day=") if rebuild else later
+    if len(days) < 2:
         return base
-    upto = deltas[-1]
-    folder = f"{table_dir}/base/upto={upto.isoformat()}-{uuid.uuid4().hex[:8]}"
-    read_state(spark, table_dir).write.mode("errorifexists").parquet(folder)
+    upto = days[-2]
+    state = spark.read.parquet(f"{table_dir}/deltas").where(F.col("day") <= F.lit(upto))
+    if base is not None and not rebuild:
+        state = state.where(F.col("day") > F.lit(base)).select(*STATE_SCHEMA.fieldNames())
+        state = state.unionByName(spark.read.schema(STATE_SCHEMA).parquet(_latest_base(spark, table_dir)[1]))
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    _aggregate(state).write.mode("errorifexists").parquet(f"{table_dir}/base/upto={upto.isoformat()}-{stamp}-{uuid.uuid4().hex[:8]}")
     return upto
 
 

@@ -90,8 +90,14 @@ def approx_top_k(
         members = _probe(stored, id_col, vec_col, centres, min(spill, lists), width, with_filler=False).select(
             F.col("seed_id").alias(id_col), F.col("_ivf_qv").alias(vec_col), "_ivf_route"
         )
-        candidates = members.unionByName(fillers)
-        probed = _probe(base, id_col, vec_col, centres, probes, width)
+        # Vectors of another width are compared exactly, each width in a list of its own.
+        own_list = (-1 - F.size("_ivf_unit")).cast("long").alias("_ivf_route")
+        others = base.where(F.col("_ivf_ok") & (F.size("_ivf_unit") != width))
+        candidates = members.unionByName(fillers.select(id_col, vec_col, F.col("_ivf_route").cast("long").alias("_ivf_route")))
+        candidates = candidates.unionByName(others.select(id_col, F.col(vec_col).cast("array<double>").alias(vec_col), own_list))
+        probed = _probe(base, id_col, vec_col, centres, probes, width).unionByName(
+            others.select(F.col(id_col).alias("seed_id"), F.col(vec_col).cast("array<double>").alias("_ivf_qv"), own_list)
+        )
     ranked = neighbors.top_k(
         probed,
         candidates,

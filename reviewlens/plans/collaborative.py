@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.context import dataset_root, run_folder
+from reviewlens.context import dataset_root, input_stamp, run_folder
 from reviewlens.operators import catalog, collaborative, indexing, interactions, sampling
 from reviewlens.sources.sinks import write_batches, write_parquet
 from reviewlens.sources.tables import read_table
@@ -32,7 +32,7 @@ def build_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, tables_dir, "interactions")
     batched = sampling.hash_batches(_interactions(spark, tables_dir), ["user_id", "item_id"], n=10, seed=42)
     write_batches(batched, path)
-    return spark.read.parquet(path).select("user_id", "item_id", "rating")
+    return spark.read.schema(batched.schema).parquet(path).select("user_id", "item_id", "rating")
 
 
 def average_duplicate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +80,14 @@ def fit_id_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.unionByName(items)
 
 
+def _model_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of a model's bundles for the review log as it is now."""
+    return f"models/{name}/input={input_stamp(spark, tables_dir, 'book_reviews')}"
+
+
 def bundle_path(spark: SparkSession, tables_dir: str) -> str | None:
     """Path of the newest complete served bundle, or None."""
-    return collaborative.newest_bundle(spark, f"{dataset_root(spark, tables_dir)}/models/als_served")
+    return collaborative.newest_bundle(spark, f"{dataset_root(spark, tables_dir)}/{_model_folder(spark, tables_dir, 'als_served')}")
 
 
 def served_bundle(spark: SparkSession, tables_dir: str, retrain: bool = False) -> collaborative.Bundle:
@@ -93,7 +98,7 @@ def served_bundle(spark: SparkSession, tables_dir: str, retrain: bool = False) -
     path = bundle_path(spark, tables_dir)
     if not retrain and path is not None:
         return collaborative.load_bundle(spark, path)
-    path = run_folder(spark, tables_dir, "models/als_served")
+    path = run_folder(spark, tables_dir, _model_folder(spark, tables_dir, "als_served"))
     training, users, items = collaborative.build_training_set(_interactions(spark, tables_dir), SERVED_USERS)
     training = training.persist()
     params = collaborative.AlsParams()
@@ -169,7 +174,7 @@ def recommend_requests(bundle: collaborative.Bundle, requests: DataFrame, k: int
 
 def evaluation_path(spark: SparkSession, tables_dir: str) -> str | None:
     """Path of the newest complete evaluation bundle, or None."""
-    return collaborative.newest_bundle(spark, f"{dataset_root(spark, tables_dir)}/models/als_evaluation")
+    return collaborative.newest_bundle(spark, f"{dataset_root(spark, tables_dir)}/{_model_folder(spark, tables_dir, 'als_evaluation')}")
 
 
 def _evaluation(spark: SparkSession, tables_dir: str):
@@ -180,7 +185,7 @@ def _evaluation(spark: SparkSession, tables_dir: str):
     """
     path = evaluation_path(spark, tables_dir)
     if path is None:
-        path = run_folder(spark, tables_dir, "models/als_evaluation")
+        path = run_folder(spark, tables_dir, _model_folder(spark, tables_dir, "als_evaluation"))
         inter = _interactions(spark, tables_dir)
         indexes = indexing.fit_id_indexes(inter, ["user_id", "item_id"])
         users, items = indexes["user_id"], indexes["item_id"]

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.context import dataset_root, latest_committed, run_folder
+from reviewlens.context import dataset_root, input_stamp, latest_committed, run_folder
 from reviewlens.operators import catalog, features
 from reviewlens.sources.sinks import write_batches, write_csv_quoted, write_parquet
 from reviewlens.sources.tables import read_table
@@ -39,7 +39,7 @@ def build_content_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, tables_dir, "content_catalog")
     halves = catalog.split_in_half(content_catalog(spark, tables_dir))
     write_batches(halves, root, batch_col="half")
-    return spark.read.parquet(root).select(*catalog.CONTENT_COLUMNS)
+    return spark.read.schema(halves.schema).parquet(root).select(*catalog.CONTENT_COLUMNS)
 
 
 def review_counts_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +104,14 @@ def dropped_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- content features ----
 
 
+def _fitted_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder of what was fitted on the catalog and the review log as they are now."""
+    return f"{name}/input={input_stamp(spark, tables_dir, 'book_catalog', 'book_reviews')}"
+
+
 def content_model_path(spark: SparkSession, tables_dir: str) -> str | None:
     """Path of the newest completely saved content feature model, or None."""
-    folder = f"{dataset_root(spark, tables_dir)}/models/content_features"
+    folder = f"{dataset_root(spark, tables_dir)}/{_fitted_folder(spark, tables_dir, 'models/content_features')}"
     return latest_committed(spark, folder, "_COMPLETE/_SUCCESS")
 
 
@@ -119,7 +124,7 @@ def content_model(spark: SparkSession, tables_dir: str, refit: bool = False) ->
     if not refit and path is not None:
         return PipelineModel.load(f"{path}/model")
     model = features.fit_content_features(filled_catalog(spark, tables_dir))
-    path = run_folder(spark, tables_dir, "models/content_features")
+    path = run_folder(spark, tables_dir, _fitted_folder(spark, tables_dir, "models/content_features"))
     model.write().save(f"{path}/model")
     # Written after every stage, so a half-saved model is never picked up.
     spark.createDataFrame([("complete",)], "state string").write.text(f"{path}/_COMPLETE")
@@ -203,13 +208,13 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_vectors_path(spark: SparkSession, tables_dir: str) -> str | None:
     """Path of the newest stored item vectors, or None."""
-    return latest_committed(spark, f"{dataset_root(spark, tables_dir)}/item_vectors")
+    return latest_committed(spark, f"{dataset_root(spark, tables_dir)}/{_fitted_folder(spark, tables_dir, 'item_vectors')}")
 
 
 def fit_content_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit (or load) the content model and store one feature vector per catalog row."""
     model = content_model(spark, tables_dir)
-    path = run_folder(spark, tables_dir, "item_vectors")
+    path = run_folder(spark, tables_dir, _fitted_folder(spark, tables_dir, "item_vectors"))
     write_parquet(features.item_vectors(model, filled_catalog(spark, tables_dir)), path)
     return spark.read.parquet(path)
 

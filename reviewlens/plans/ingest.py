@@ -19,13 +19,20 @@ from reviewlens.sources import review_files
 from reviewlens.sources.tables import REVIEW_TEXT_COLUMNS, read_table
 
 
+# Tables of the ingest, read with declared columns: a run without rows leaves no file to infer them from.
+STORED = {
+    "reviews": ", ".join(f"{c} string" for c in REVIEW_TEXT_COLUMNS) + ", ingest_id string",
+    "quarantine": "file_name string, first_line bigint, field_count int, reason string, ingest_id string",
+}
+
+
 def _committed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     if not path_exists(spark, f"{root}/report"):
         return None
     runs = spark.read.parquet(f"{root}/report").select("ingest_id").distinct()
     if not path_exists(spark, f"{root}/{name}"):
         return None
-    return spark.read.parquet(f"{root}/{name}").join(runs, "ingest_id", "left_semi")
+    return spark.read.schema(STORED[name]).parquet(f"{root}/{name}").join(runs, "ingest_id", "left_semi")
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> str | None:
@@ -43,7 +50,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> str | None
     tag = F.lit(run).alias("ingest_id")
     review_files.well_formed(records).select("*", tag).write.mode("append").partitionBy("ingest_id").parquet(f"{root}/reviews")
     review_files.malformed(records).select("*", tag).write.mode("append").partitionBy("ingest_id").parquet(f"{root}/quarantine")
-    review_files.file_report(records).select("*", tag).write.mode("append").parquet(f"{root}/report")
+    review_files.file_report(records, lines.select("file_name").distinct()).select("*", tag).write.mode("append").parquet(f"{root}/report")
     records.unpersist()
     return run
 

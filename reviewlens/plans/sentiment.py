@@ -37,7 +37,7 @@ def label_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     batched = sampling.hash_batches(labelled, ROW_KEY, n=10, seed=42).select(*LABEL_COLUMNS, "batch")
     # Label once into Parquet (exact types), then export the CSV batches from it.
     write_batches(batched, f"{path}/table")
-    stored = spark.read.parquet(f"{path}/table")
+    stored = spark.read.schema(batched.schema).parquet(f"{path}/table")
     write_batches(stored, f"{path}/csv", fmt="csv", **CSV_QUOTED)
     return stored.select(*LABEL_COLUMNS)
 
