@@ -15,6 +15,7 @@ and offset.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -32,8 +33,9 @@ from reviewlens.llm.ranking import rank_within
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers.
+#: Words whose ids a Python worker remembers, in each of two generations.
 CACHED_WORDS = 400_000
+MARKS = string.punctuation.encode()
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -42,25 +44,41 @@ class WordTokens:
     """Token ids of texts, as little-endian 32-bit integers, remembered by word.
 
     The vocabulary's tokens never cross white space, so a text's ids are those of
-    its words in turn.
+    its words in turn; nor do they join letters with closing marks. Words are remembered in two generations: once the newer is
+    full, it becomes the older, and words still in use move over from there.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _words(self, text: bytes) -> list[bytes]:
+        # A combining mark (0xCC begins most) may join a small letter but not the capital, so such texts keep their case.
+        return (text.lower() if self.ignores_case and b"\xcc" not in text else text).split()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list({w for words in split for w in words})
+        split = list(map(self._words, texts))
+        words = set().union(*split)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.older, self.known = self.known, {}
+            new = words
+        known, older = self.known, self.older
+        known.update({w: older[w] for w in new if w in older})
+        new = {w for w in new if w not in known}
+        # Closing marks after an ASCII letter are tokens of their own, so that "word," needs only "word" and ",".
+        stems = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and stem[-1:].isalpha()}
+        new = new.difference(stems).union(stems.values(), (w[len(stem) :] for w, stem in stems.items()))
+        new = [w for w in new if w not in known]
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for w, e in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
                 known[w] = np.array(e.ids, "<u4").tobytes()
+        known.update({w: known[stem] + known[w[len(stem) :]] for w, stem in stems.items()})
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

@@ -157,3 +157,14 @@ def test_trees_block_hosts_like_the_labelled_ones(spark):
     label = F.when(F.col("page_id") < 400, urls.is_unwanted(F.col("host")))
     verdicts = [r.verdict for r in urls.judge_urls(pages, label=label).orderBy("page_id").collect()]
     assert verdicts == ["allow"] * 300 + ["block"] * 120
+
+
+def test_remembered_words_have_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 4)
+    words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    # Made up for the test: capitals, closing marks, contractions and combining marks.
+    texts = ["J̌ H̱ DON'T we'LL word's, it'. a'.'s", "x=. é. a». c!? d-- don't, $$$ 3.", "", "Word, word word. WORD", "d-- c!? É ΣΣ"]
+    for _ in range(2):
+        for text in texts:
+            want = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            assert words.encode([text.encode()]) == [want]
