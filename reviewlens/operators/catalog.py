@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions.text import list_or_null
 
 CONTENT_COLUMNS = ["title", "authors", "categories", "review_count"]
-SPARSE_COLUMNS = ["description", "publisher", "ratings_count"]
 
 
 def review_counts(reviews: DataFrame) -> DataFrame:
@@ -85,6 +84,21 @@ def dropped_rows(catalog: DataFrame, content: DataFrame) -> DataFrame:
     return catalog.select(*triples).subtract(content.select(*triples))
 
 
+def match_titles(titles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``catalog_title`` and ``match`` to ``titles`` (one row per ``title``).
+
+    'exact' is the same title in the catalog; 'loose' one that differs only in
+    case and white space, the smallest if there are several; else 'none'.
+    """
+    folded = F.trim(F.regexp_replace(F.lower("title"), r"\s+", " "))
+    known = catalog.select("title").where(F.col("title").isNotNull()).distinct()
+    loose = known.groupBy(folded.alias("_folded")).agg(F.min("title").alias("_loose"))
+    exact = known.select("title", F.col("title").alias("_exact"))
+    matched = titles.join(exact, "title", "left").withColumn("_folded", folded).join(loose, "_folded", "left")
+    kind = F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_loose").isNotNull(), "loose").otherwise("none")
+    return matched.select(*titles.columns, F.coalesce("_exact", "_loose").alias("catalog_title"), kind.alias("match"))
+
+
 def item_titles(reviews: DataFrame) -> DataFrame:
     """One display title per reviewed item: its most frequent non-NULL title.
 

@@ -47,13 +47,16 @@ def build_training_set(interactions_df: DataFrame, n_users: int | None = 100) ->
     """Ratings of the ``n_users`` most active users with dense user and item indexes.
 
     Returns ``(training_set, user_index, item_index)``; the dictionaries are
-    fitted on the kept rows only. ``n_users=None`` keeps every user.
+    fitted on the kept rows only. ``n_users=None`` keeps every user. The kept
+    rows are checkpointed, so the review log behind them is aggregated once.
     """
     if n_users is None:
         kept = interactions_df
     else:
         top = interactions.top_users(interactions_df, n_users)
         kept = interactions.restrict_to_users(interactions_df, top)
+    ensure_checkpoint_dir(kept.sparkSession)
+    kept = kept.checkpoint()
     indexes = indexing.fit_id_indexes(kept, ["user_id", "item_id"])
     user_index, item_index = indexes["user_id"], indexes["item_id"]
     training = indexing.encode_ids(kept, "user_id", user_index, "user_index", on_unknown="error")
@@ -136,13 +139,9 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 def factors_table(model: ALSModel, user_index: DataFrame, item_index: DataFrame) -> DataFrame:
     """``(kind, id, factors)`` for every trained user and item, with original IDs."""
-    users = model.userFactors.join(user_index, F.col("id") == F.col("idx")).select(
-        F.lit("user").alias("kind"), F.col("label").alias("id"), F.col("features").alias("factors")
-    )
-    items = model.itemFactors.join(item_index, F.col("id") == F.col("idx")).select(
-        F.lit("item").alias("kind"), F.col("label").alias("id"), F.col("features").alias("factors")
-    )
-    return users.unionByName(items)
+    users = indexing.decode_ids(model.userFactors, "id", user_index, "label").withColumn("kind", F.lit("user"))
+    items = indexing.decode_ids(model.itemFactors, "id", item_index, "label").withColumn("kind", F.lit("item"))
+    return users.unionByName(items).select("kind", F.col("label").alias("id"), F.col("features").alias("factors"))
 
 
 def predict_ratings(model: ALSModel, pairs: DataFrame, user_col: str = "user_index", item_col: str = "item_index") -> DataFrame:
@@ -179,7 +178,7 @@ def recommend(
     item_factors = model.itemFactors.select(F.col("id").alias("item_index"), F.col("features").alias("_if"))
     if items is not None:
         item_factors = item_factors.join(items.select("item_index").distinct(), "item_index", "left_semi")
-    cands = item_factors.join(item_index.select(F.col("idx").alias("item_index"), F.col("label").alias("item_id")), "item_index")
+    cands = indexing.decode_ids(item_factors, "item_index", item_index, "item_id")
     ranked = neighbors.top_k(
         queries,
         cands,
@@ -192,14 +191,3 @@ def recommend(
         float_scores=True,
     )
     return ranked.select(user_key, "rank", "item_id", F.col("score").cast("float").alias("score"))
-
-
-def flatten_recommendations(recs: DataFrame, user_col: str) -> DataFrame:
-    """Array-of-struct recommendations (as ``recommendForUserSubset`` returns) to flat ranked rows."""
-    exploded = recs.select(user_col, F.posexplode("recommendations").alias("_pos", "_rec"))
-    return exploded.select(
-        user_col,
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_rec")[recs.schema["recommendations"].dataType.elementType.fieldNames()[0]].alias("item_index"),
-        F.col("_rec.rating").alias("score"),
-    )

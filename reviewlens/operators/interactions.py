@@ -43,11 +43,8 @@ def build_interactions(reviews: DataFrame, score_range: tuple[float, float] | No
     if score_range is not None:
         lo, hi = score_range
         ratings = ratings.where(F.col("rating").between(lo, hi))
-    return (
-        ratings.groupBy("user_id", "item_id")
-        .agg(F.avg("rating").alias("rating"))
-        .where(F.col("rating").isNotNull())
-    )
+    averaged = ratings.groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
+    return drop_incomplete(averaged, ["rating"])
 
 
 def incomplete_rows(df: DataFrame, cols: list[str]) -> DataFrame:

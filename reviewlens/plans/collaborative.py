@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.context import dataset_root, input_stamp, run_folder
+from reviewlens.context import dataset_root, ensure_checkpoint_dir, input_stamp, run_folder
 from reviewlens.operators import catalog, collaborative, indexing, interactions, sampling
 from reviewlens.sources.sinks import write_batches, write_parquet
 from reviewlens.sources.tables import read_table
@@ -115,6 +115,16 @@ def train_als_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collaborative.factors_table(bundle.model, bundle.user_index, bundle.item_index)
 
 
+def recommended_titles(spark: SparkSession, tables_dir: str, recs: DataFrame) -> DataFrame:
+    """``item_id, title`` of the items in ``recs`` alone.
+
+    The served model lists ten items for each of its ``SERVED_USERS`` users, so the
+    item ids are few enough to send to every task that reads the review log.
+    """
+    items = recs.select("item_id").distinct()
+    return catalog.item_titles(_reviews(spark, tables_dir).join(F.broadcast(items), "item_id", "left_semi"))
+
+
 def top_reader_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten titles for each of the 100 most active readers, stored as Parquet.
 
@@ -123,8 +133,9 @@ def top_reader_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     """
     bundle = served_bundle(spark, tables_dir)
     users = bundle.user_index.select(F.col("idx").alias("user_index"), F.col("label").alias("user_id"))
-    recs = collaborative.recommend(bundle.model, users, bundle.item_index, k=10)
-    titles = catalog.item_titles(_reviews(spark, tables_dir))
+    ensure_checkpoint_dir(spark)
+    recs = collaborative.recommend(bundle.model, users, bundle.item_index, k=10).checkpoint()
+    titles = recommended_titles(spark, tables_dir, recs)
     result = (
         recs.join(users, "user_index")
         .join(titles, "item_id", "left")
@@ -186,12 +197,13 @@ def _evaluation(spark: SparkSession, tables_dir: str):
     path = evaluation_path(spark, tables_dir)
     if path is None:
         path = run_folder(spark, tables_dir, _model_folder(spark, tables_dir, "als_evaluation"))
-        inter = _interactions(spark, tables_dir)
+        ensure_checkpoint_dir(spark)
+        inter = _interactions(spark, tables_dir).checkpoint()
         indexes = indexing.fit_id_indexes(inter, ["user_id", "item_id"])
         users, items = indexes["user_id"], indexes["item_id"]
         split = sampling.train_test_split(inter, ["user_id", "item_id"], train=0.8, seed=42)
         split = indexing.encode_ids(split, "user_id", users, "user_index", on_unknown="error")
-        split = indexing.encode_ids(split, "item_id", items, "item_index", on_unknown="error")
+        split = indexing.encode_ids(split, "item_id", items, "item_index", on_unknown="error").checkpoint()
         params = collaborative.AlsParams()
         model = collaborative.train_als(split.where(F.col("part") == "train"), params)
         bundle = collaborative.Bundle(model=model, user_index=users, item_index=items, params=params)
@@ -200,13 +212,13 @@ def _evaluation(spark: SparkSession, tables_dir: str):
     split = spark.read.parquet(f"{path}/split")
     train = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
-    return bundle.user_index, bundle.item_index, split, train, test, bundle.model
+    return bundle, split, train, test
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out predictions of the evaluation model; unseen users or items dropped."""
-    _, _, _, _, test, model = _evaluation(spark, tables_dir)
-    preds = collaborative.predict_ratings(model, test)
+    bundle, _, _, test = _evaluation(spark, tables_dir)
+    preds = collaborative.predict_ratings(bundle.model, test)
     return preds.select("user_id", "item_id", "rating", F.col("prediction").cast("float").alias("prediction"))
 
 
@@ -217,30 +229,30 @@ def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_als_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split sizes, hold-out RMSE and the global-mean baseline's RMSE on the same pairs."""
-    _, _, split, train, test, model = _evaluation(spark, tables_dir)
-    preds = collaborative.predict_ratings(model, test).select("user_id", "item_id", "prediction")
+    bundle, split, train, test = _evaluation(spark, tables_dir)
     mean_train = train.agg(F.avg("rating")).first()[0]
-    scored = F.col("prediction").isNotNull()
     err = F.col("rating") - F.col("prediction").cast("double")
     base = F.col("rating") - F.lit(mean_train)
-    return split.join(preds, ["user_id", "item_id"], "left").agg(
+    errors = collaborative.predict_ratings(bundle.model, test).select((err * err).alias("err"), (base * base).alias("base"))
+    # Split sizes and errors are summed side by side; no row has to find its prediction.
+    return split.select("part").unionByName(errors, allowMissingColumns=True).agg(
         F.count_if(F.col("part") == "train").cast("bigint").alias("train_rows"),
         F.count_if(F.col("part") == "test").cast("bigint").alias("test_rows"),
-        F.count_if(scored).cast("bigint").alias("scored_rows"),
-        F.sqrt(F.avg(F.when(scored, err * err))).alias("rmse"),
-        F.sqrt(F.avg(F.when(scored, base * base))).alias("baseline_rmse"),
+        F.count("err").alias("scored_rows"),
+        F.sqrt(F.avg("err")).alias("rmse"),
+        F.sqrt(F.avg("base")).alias("baseline_rmse"),
     )
 
 
 def recommend_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten items for each of the 1,000 most active users that occur in the train part."""
-    users, items, split, train, _, model = _evaluation(spark, tables_dir)
+    """Ten items for each of the 1,000 most active users that occur in the train part.
+
+    The model has factors for exactly the users and items of the train part.
+    """
+    bundle, split, _, _ = _evaluation(spark, tables_dir)
     ranked = interactions.top_users(split.select("user_id", "item_id"), EVALUATION_USERS)
-    train_users = train.select("user_id").distinct()
-    chosen = ranked.join(train_users, "user_id", "left_semi")
-    chosen = indexing.encode_ids(chosen, "user_id", users, "user_index", on_unknown="skip")
-    train_items = train.select("item_index").distinct()
-    recs = collaborative.recommend(model, chosen.select("user_index"), items, k=10, items=train_items)
+    chosen = indexing.encode_ids(ranked, "user_id", bundle.user_index, "user_index", on_unknown="skip")
+    recs = collaborative.recommend(bundle.model, chosen.select("user_index"), bundle.item_index, k=10)
     return chosen.select("user_index", "user_id").join(recs, "user_index").select("user_id", "rank", "item_id", "score")
 
 

@@ -91,6 +91,17 @@ def build_item_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.item_titles(_reviews(spark, tables_dir))
 
 
+def match_titles_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog title meant by each reviewed or requested title, with how often it was written."""
+    reviewed = _reviews(spark, tables_dir).select("title", F.lit(1).alias("review"), F.lit(0).alias("request"))
+    requests = read_table(spark, tables_dir, "rec_requests")
+    asked = requests.select(F.col("liked_title").alias("title"), F.lit(0).alias("review"), F.lit(1).alias("request"))
+    titles = reviewed.unionByName(asked).where(F.col("title").isNotNull()).groupBy("title")
+    counted = titles.agg(F.sum("review").alias("review_count"), F.sum("request").alias("request_count"))
+    matched = catalog.match_titles(counted, _catalog(spark, tables_dir))
+    return matched.select("title", "catalog_title", "match", "review_count", "request_count")
+
+
 def split_in_half(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content catalog rows tagged with half 1 or 2 in full column order."""
     return catalog.split_in_half(content_catalog(spark, tables_dir))
@@ -104,6 +115,10 @@ def dropped_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- content features ----
 
 
+#: Title, authors, categories and popularity count by these weights.
+WEIGHTED = features.FeatureParams(strip_markup=True, weights=(0.4, 0.3, 0.2, 0.1))
+
+
 def _fitted_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Folder of what was fitted on the catalog and the review log as they are now."""
     return f"{name}/input={input_stamp(spark, tables_dir, 'book_catalog', 'book_reviews')}"
@@ -131,6 +146,16 @@ def content_model(spark: SparkSession, tables_dir: str, refit: bool = False) ->
     return model
 
 
+def fit_weighted_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item vectors whose parts count by chosen weights; model and vectors are stored."""
+    filled = filled_catalog(spark, tables_dir)
+    model = features.fit_content_features(filled, WEIGHTED)
+    path = run_folder(spark, tables_dir, "weighted_features")
+    model.write().save(f"{path}/model")
+    write_parquet(features.item_vectors(model, filled), f"{path}/vectors")
+    return spark.read.parquet(f"{path}/vectors")
+
+
 def _distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled_catalog(spark, tables_dir).select("title").distinct()
 
@@ -155,16 +180,9 @@ def hashed_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of every used (title, bucket), IDF fitted on all catalog rows."""
-    model = content_model(spark, tables_dir)
-    out = features.transform(model, filled_catalog(spark, tables_dir)).select("title", "title_tf", "title_tfidf")
-    pairs = out.select(
-        "title",
-        F.posexplode(F.arrays_zip(vector_to_array("title_tf").alias("tf"), vector_to_array("title_tfidf").alias("w"))),
-    )
-    used = pairs.where(F.col("col.tf") != 0.0).select(
-        "title", F.col("pos").cast("int").alias("bucket"), F.col("col.w").alias("weight")
-    )
-    return used.dropDuplicates(["title", "bucket"])
+    titles = filled_catalog(spark, tables_dir).dropDuplicates(["title"])
+    weighted = features.transform(content_model(spark, tables_dir), titles)
+    return features.sparse_entries(weighted, "title_tf", ["title"], "weight", value_col="title_tfidf")
 
 
 def tokenize_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,6 +292,21 @@ best AS (
   SELECT item_id, title FROM (
     SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY n DESC, title) AS rk FROM per_title) WHERE rk = 1)
 SELECT i.item_id, b.title FROM (SELECT DISTINCT item_id FROM book_reviews) i LEFT JOIN best b USING (item_id)"""
+MATCH_TITLES_SQL = r"""WITH asked AS (
+  SELECT title, 1 AS review, 0 AS request FROM book_reviews
+  UNION ALL SELECT liked_title, 0, 1 FROM rec_requests),
+counted AS (
+  SELECT title, trim(regexp_replace(lower(title), '\s+', ' ', 'g')) AS folded,
+         sum(review)::BIGINT AS review_count, sum(request)::BIGINT AS request_count
+  FROM asked WHERE title IS NOT NULL GROUP BY title),
+loose AS (
+  SELECT trim(regexp_replace(lower(title), '\s+', ' ', 'g')) AS folded, min(title) AS title
+  FROM book_catalog WHERE title IS NOT NULL GROUP BY 1)
+SELECT c.title, CASE WHEN e.title IS NOT NULL THEN c.title ELSE l.title END AS catalog_title,
+       CASE WHEN e.title IS NOT NULL THEN 'exact' WHEN l.title IS NOT NULL THEN 'loose' ELSE 'none' END AS match,
+       review_count, request_count
+FROM counted c LEFT JOIN (SELECT DISTINCT title FROM book_catalog) e ON c.title = e.title
+LEFT JOIN loose l ON c.folded = l.folded"""
 SPLIT_IN_HALF_SQL = f"""WITH {_CONTENT_CTE},
 ordered AS (
   SELECT *, row_number() OVER (ORDER BY title NULLS FIRST, authors NULLS FIRST, categories NULLS FIRST,

@@ -10,7 +10,8 @@ from reviewlens.functions import scores
 from reviewlens.functions.scores import parse_score
 from reviewlens.functions.text import clean_text
 from reviewlens.operators import sampling, sentiment
-from reviewlens.sources.sinks import CSV_QUOTED, write_batches, write_csv_single
+from reviewlens.operators.profiling import value_counts
+from reviewlens.sources.sinks import CSV_QUOTED, write_batches, write_csv_single, write_parquet
 from reviewlens.sources.tables import REVIEW_TEXT_COLUMNS, read_table
 
 LABEL_COLUMNS = ["review_score", "clean_text", "rating_sentiment", "polarity", "polarity_sentiment"]
@@ -44,23 +45,28 @@ def label_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled reviews per star-based label."""
-    return labelled_reviews(spark, tables_dir).groupBy("rating_sentiment").agg(F.count(F.lit(1)).alias("review_count"))
+    return value_counts(labelled_reviews(spark, tables_dir), "rating_sentiment", "review_count")
 
 
 def polarity_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled reviews per polarity label."""
-    return labelled_reviews(spark, tables_dir).groupBy("polarity_sentiment").agg(F.count(F.lit(1)).alias("review_count"))
+    return value_counts(labelled_reviews(spark, tables_dir), "polarity_sentiment", "review_count")
 
 
 def balanced_sentiment_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores 1-5 labelled by polarity, positives down-sampled to a fifth; exported as one CSV."""
+    """Scores 1-5 labelled by polarity, positives down-sampled to a fifth; exported as one CSV.
+
+    Texts are scored once, into a stored table; counting, sampling and the export read that.
+    """
     eligible = sentiment.label_reviews(
         _reviews(spark, tables_dir), _lexicon(spark, tables_dir), score_range=(1, 5), keep=ROW_KEY
     ).withColumnRenamed("polarity_sentiment", "sentiment")
-    balanced = sampling.rebalance_classes(eligible, "sentiment", ROW_KEY, {"positive": 0.2}, seed=42)
+    scored = run_folder(spark, tables_dir, "scored_reviews")
+    write_parquet(eligible, scored)
+    stored = spark.read.schema(eligible.schema).parquet(scored)
+    balanced = sampling.rebalance_classes(stored, "sentiment", ROW_KEY, {"positive": 0.2}, seed=42)
     result = balanced.select("review_score", "clean_text", "sentiment", "polarity")
-    path = run_folder(spark, tables_dir, "balanced_sentiment")
-    write_csv_single(result, path)
+    write_csv_single(result, run_folder(spark, tables_dir, "balanced_sentiment"))
     return result
 
 
@@ -86,7 +92,7 @@ def text_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per integer review score, junk and NULL included."""
     scores = _reviews(spark, tables_dir).select(parse_score("score_raw").alias("review_score"))
-    return scores.groupBy("review_score").agg(F.count(F.lit(1)).alias("review_count"))
+    return value_counts(scores, "review_score", "review_count")
 
 
 def score_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_batches(df: DataFrame, path: str, fmt: str = "parquet", batch_col: str = "batch", **options) -> None:
-    """One folder per batch value (``batch=1`` ...), in one parallel write."""
-    df.write.mode("errorifexists").partitionBy(batch_col).options(**options).format(fmt).save(path)
+    """One folder per batch value (``batch=1`` ...), in one parallel write.
+
+    Rows are brought together by batch first, in parts of the session's advisory
+    size, so the number of files follows the data and not the number of tasks.
+    """
+    df.hint("rebalance", batch_col).write.mode("errorifexists").partitionBy(batch_col).options(**options).format(fmt).save(path)
 
 
 # Spark's CSV writer trims white space around values unless told not to.

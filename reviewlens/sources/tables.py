@@ -27,9 +27,6 @@ BOOK_REVIEWS = T.StructType(
     + [T.StructField("landed_at", T.TimestampNTZType())]
 )
 
-# Ten string fields of a raw review CSV record, in header order.
-RAW_REVIEW_RECORD = T.StructType([T.StructField(name, T.StringType()) for name in REVIEW_TEXT_COLUMNS])
-
 BOOK_CATALOG = T.StructType(
     [
         T.StructField("title", T.StringType()),

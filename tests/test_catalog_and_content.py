@@ -146,3 +146,51 @@ def test_title_words_drop_stop_words_and_split_non_ascii(spark):
     assert out["THE_END of Days"][1] == ["the_end", "days"]
     assert out[""] == ([], [])
     assert len(content.ENGLISH_STOP_WORDS) == 181 and {"the", "of", "and", "s"} <= set(content.ENGLISH_STOP_WORDS)
+
+
+def test_weighted_blocks_have_their_weight_as_length(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    popularity = {r.title: r.popularity for r in content.scale_popularity(spark, tables).collect()}
+    weights = {}
+    for r in content.tf_idf(spark, tables).collect():
+        weights.setdefault(r.title, {})[r.bucket] = r.weight
+    rows = content.fit_weighted_features(spark, tables).collect()
+    assert rows
+    for r in rows:
+        for block, weight in ((r.features[:500], 0.4), (r.features[500:550], 0.3), (r.features[550:580], 0.2)):
+            length = math.sqrt(sum(x * x for x in block))
+            assert length == 0 or abs(length - weight) < 1e-9
+        own = weights.get(r.title, {})
+        size = math.sqrt(sum(w * w for w in own.values())) or 1.0
+        assert all(abs(x - 0.4 * own.get(i, 0.0) / size) < 1e-9 for i, x in enumerate(r.features[:500]))
+        assert abs(r.features[580] - 0.1 * popularity[r.title]) < 1e-12
+
+
+def test_tf_idf_weights_follow_the_formula(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    counts = {}
+    for r in content.hashed_term_frequency(spark, tables).collect():
+        counts.setdefault(r.title, {})[r.bucket] = r.term_count
+    titles = [r.title for r in content.fill_catalog_defaults(spark, tables).collect()]
+    df = {}
+    for t in titles:
+        for b in counts.get(t, {}):
+            df[b] = df.get(b, 0) + 1
+    found = {(r.title, r.bucket): r.weight for r in content.tf_idf(spark, tables).collect()}
+    expected = {(t, b): n * math.log((len(titles) + 1) / (df[b] + 1)) for t, own in counts.items() for b, n in own.items()}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[k] - expected[k]) < 1e-9 for k in expected)
+
+
+def test_author_names_without_list_markup(spark):
+    # Made-up author lists.
+    lists = {
+        "['Ann Lee', 'Bo Ek']": ["ann lee", "bo ek"],
+        "['Bo Ek', \"Tim O'Hara\"]": ["bo ek", "tim o'hara"],
+        "[\"Tim O'Hara\", 'Ann Lee']": ["tim o'hara", "ann lee"],
+        "Unknown": ["unknown"],
+        "[]": [],
+    }
+    df = spark.createDataFrame([(a,) for a in lists], "authors string")
+    found = features.author_tokenizer(strip_markup=True).transform(df).collect()
+    assert {r.authors: r.author_tokens for r in found} == lists

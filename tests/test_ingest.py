@@ -77,3 +77,16 @@ def test_landed_sample_matches_python_csv(spark, data_root):
             if rec:
                 good, wrong = (good + 1, wrong) if len(rec) == 10 else (good, wrong + 1)
     assert (kept, bad) == (good, wrong)
+
+
+def test_folder_of_files_gives_the_same_records(spark, scratch_dir):
+    for name, lines in (("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", [HEADER])):
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines))
+    expected = review_files.well_formed(review_files.parse_records(_lines(spark))).drop("file_name", "first_line")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for part_bytes in (before, "100b"):  # whole files, and files read in many parts
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+        got = review_files.read_csv_strict(spark, scratch_dir)
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from reviewlens.operators import catalog, interactions
+from reviewlens.operators.collaborative import build_training_set
 from reviewlens.plans import collaborative
 from reviewlens.sources.tables import read_table
 
@@ -28,3 +29,17 @@ def test_item_titles_use_one_partial_aggregate(spark, data_root):
     plan = _plan(catalog.item_titles(read_table(spark, f"{data_root}/sf0.001", "book_reviews")))
     assert "Window" not in plan
     assert plan.count("mode(") >= 2  # partial and final aggregation
+
+
+def test_training_aggregates_the_review_log_once(spark, data_root):
+    inter = collaborative._interactions(spark, f"{data_root}/sf0.001")
+    for table in build_training_set(inter):
+        assert "FileScan" not in _plan(table)
+
+
+def test_only_recommended_items_are_titled(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    some = read_table(spark, tables, "book_reviews").select("item_id").distinct().orderBy("item_id").limit(5)
+    titled = collaborative.recommended_titles(spark, tables, some)
+    assert {r.item_id for r in titled.collect()} == {r.item_id for r in some.collect()}
+    assert "BroadcastHashJoin" in _plan(titled)

@@ -36,6 +36,7 @@ CASES = {
     "build_image_catalog": (content.build_image_catalog, content.BUILD_IMAGE_CATALOG_SQL),
     "build_item_titles": (content.build_item_titles, content.BUILD_ITEM_TITLES_SQL),
     "edition_groups": (content.edition_groups, content.EDITION_GROUPS_SQL),
+    "match_titles_to_catalog": (content.match_titles_to_catalog, content.MATCH_TITLES_SQL),
     "split_in_half": (content.split_in_half, content.SPLIT_IN_HALF_SQL),
     "dropped_catalog_rows": (content.dropped_catalog_rows, content.DROPPED_CATALOG_ROWS_SQL),
     "tokenize_titles": (content.tokenize_titles, content.TOKENIZE_TITLES_SQL),
