@@ -7,8 +7,8 @@ are global, so scores do not depend on the shards.
 In a shard, a query first adds up its rare terms. For the frequent ones it knows the
 greatest impact in every block of 64 documents. A document is scored fully only if
 its sum so far, with its block's greatest possible rest, can reach the k-th best
-score that the task has seen; all others are skipped without loss. The shards'
-best are merged by score.
+score that the task has seen; all others are skipped without loss. A task merges the
+best of its shards and returns them once; the tasks' best are merged by score.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ K1, B = 1.2, 0.75
 TOP = 10
 SHARD_DOCS, SHARD_BYTES, BLOCK = 4096, 16 << 20, 64
 #: Queries that are searched in one pass over the index and sent to every task.
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 1024
+#: Tasks of one pass. Each returns its best for every query, so results grow with this
+#: number; more queries, not more tasks over the index, keep a large cluster busy.
+PASS_TASKS = 16
 #: ASCII letters in lower case, other ASCII characters but digits as spaces.
 FOLD = bytes(ord(chr(c).lower()) if c > 127 or chr(c) in string.ascii_letters + string.digits else 32 for c in range(128)) + bytes(range(128, 256))
 INDEX = "ids binary, lengths binary, terms binary, starts binary, docs binary, counts binary"
@@ -173,21 +176,24 @@ def _search_block(index: DataFrame, queries: DataFrame, mean_length: float, top:
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}  # the best scores of each query so far
+        seen = {query: (np.zeros(0, np.int64), np.zeros(0)) for query, _, _ in asked.value}  # the best so far
         for batch in batches:
             for i in range(batch.num_rows):
-                shard, out = Shard.load(batch.slice(i, 1).to_pylist()[0], mean_length), []
+                shard = Shard.load(batch.slice(i, 1).to_pylist()[0], mean_length)
                 if not len(shard.terms):
                     continue
                 for query, terms, weights in asked.value:
-                    best = seen.get(query, np.zeros(0))
-                    ids, scores = shard.best(terms, weights, best[-1] if len(best) == top else 0.0, top)
-                    seen[query] = np.sort(np.concatenate((best, scores)))[::-1][:top]
-                    out.append((np.full(len(ids), query), ids, scores))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "doc_id", "score"])
-
-    return index.mapInArrow(run, "query_id long, doc_id long, score double")
+                    best = seen[query]
+                    found = shard.best(terms, weights, best[1][-1] if len(best[1]) == top else 0.0, top)
+                    if len(found[0]):
+                        ids, scores = map(np.concatenate, zip(best, found))
+                        order = np.lexsort((ids, -scores))[:top]
+                        seen[query] = ids[order], scores[order]
+        if seen:
+            out = [(np.full(len(ids), query), ids, scores) for query, (ids, scores) in seen.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "doc_id", "score"])
+
+    return index.coalesce(PASS_TASKS).mapInArrow(run, "query_id long, doc_id long, score double")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
