@@ -30,7 +30,7 @@ K1, B = 1.2, 0.75
 TOP = 10
 SHARD_DOCS, SHARD_BYTES, BLOCK = 4096, 16 << 20, 64
 #: Queries that are searched in one pass over the index and sent to every task.
-QUERY_BLOCK = 1024
+QUERY_BLOCK = 4096
 #: Tasks of one pass. Each returns its best for every query, so results grow with this
 #: number; more queries, not more tasks over the index, keep a large cluster busy.
 PASS_TASKS = 16
