@@ -1,17 +1,14 @@
-"""Passages that repeat across documents, found with sparse suffix arrays.
-
-A suffix of a document is kept only where a minimiser selects it: in every window
-of ``MIN_WORDS`` words, the run of ``SEED_WORDS`` words with the least hash. The
-choice depends on the words alone, so every copy of a passage keeps the same
-suffixes, about one word in twenty.
-
-The suffixes of all documents are sorted. Neighbours that begin with the same seed
-are compared, and the match is extended to the right and to the left of it. Both
-extensions need no more words than a window holds, which travel with the suffix as
-16-bit codes. Runs of neighbours that have at least ``MIN_WORDS`` words in common
-are the occurrences of one passage. The one in the smallest document is its
-original; the others repeat it. As an occurrence is a repeat only if an earlier one
-exists, removing all repeats loses no passage.
+"""Passages that repeat across documents, found by their windows of ``MIN_WORDS`` words.
+
+A passage repeats exactly if each of its windows does. Every window is held under its
+seed: of the runs of ``SEED_WORDS`` words inside it, the one with the least hash. The
+choice depends on the window's words alone, so all copies of a window have the same
+seed, and as neighbouring windows mostly share theirs, about twenty travel as one row.
+
+Rows with one seed meet in one task. Where a seed occurs more than once, its windows
+are sorted and equal ones compared. The one in the smallest document is the original;
+the others repeat it. As an occurrence is a repeat only if an earlier one exists,
+removing all repeats loses no passage.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,9 +26,9 @@ from reviewlens.llm.batches import read_documents, text_slices
 
 MIN_WORDS = 50
 SEED_WORDS = 12
-#: Words beside the seed that a window can hold, on either side.
+#: Words of a window beside its seed.
 REACH = MIN_WORDS - SEED_WORDS
-SUFFIXES = "seed long, right binary, left binary, doc_id long, row long, at int"
+WINDOWS = "seed long, places int, windows array<long>, doc_id long, row long, start int"
 ODD = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -64,34 +60,33 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
-def anchors(seeds: np.ndarray, text_of: np.ndarray) -> np.ndarray:
-    """Positions with the least seed hash in some window of a text; ``text_of`` gives the text of each word.
+def _rolled(hashes: np.ndarray, steps: Iterable[int], width: int) -> np.ndarray:
+    """One hash for the values at ``steps`` from each position; the last one reaches ``width`` values."""
+    rolled = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
+    for j in steps:
+        rolled = rolled * np.uint64(ODD) + hashes[j : j + len(rolled)]
+    return _mixed(rolled)
 
-    Where words repeat over and over, the same seed wins at every step; of such a
-    chain only so many stay that every window still has one.
-    """
-    whole = text_of[: 1 - MIN_WORDS] == text_of[MIN_WORDS - 1 :]
-    least = seeds & ~np.uint64(0xFFFFFF) | np.arange(len(seeds), dtype=np.uint64)
+
+def least_seeds(seeds: np.ndarray) -> np.ndarray:
+    """For each window, the position of its least seed, the first of equal ones."""
+    low = np.uint64(0xFFFFFFFF)
+    least = seeds & ~low | np.arange(len(seeds), dtype=np.uint64)
     span, width = 1, REACH + 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     if span < width:
         least = np.minimum(least[: span - width], least[width - span :])
-    at = np.unique((least[: len(whole)][whole] & np.uint64(0xFFFFFF)).astype(np.int64))
-    chained = (seeds[at[1:]] == seeds[at[:-1]]) & (text_of[at[1:]] == text_of[at[:-1]])
-    kept, last = np.ones(len(at), bool), 0
-    for i in (np.flatnonzero(chained[1:] & chained[:-1]) + 1).tolist():
-        if kept[i - 1]:
-            last = at[i - 1]
-        kept[i] = at[i + 1] - last > width
-    return at[kept]
+    return (least & low).astype(np.int64)
 
 
-def sparse_suffixes(docs: DataFrame) -> DataFrame:
-    """The kept suffixes of every text: seed hash, words to both sides, and where they are.
+def seeded_windows(docs: DataFrame) -> DataFrame:
+    """The hashes of all windows of every text, one row for neighbouring windows with the same seed.
 
-    ``row`` tells rows apart that share a ``doc_id``; exactly repeated rows are one.
+    ``start`` is the first window's first word, and ``places`` says at how many places
+    the seed stands. ``row`` tells rows apart that share a ``doc_id``; exactly repeated
+    rows are one.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,76 +94,24 @@ def sparse_suffixes(docs: DataFrame) -> DataFrame:
             hashes, counts = word_hashes(texts)
             if len(hashes) < MIN_WORDS:
                 continue
-            first = np.cumsum(counts) - counts
             text_of = np.repeat(np.arange(len(texts)), counts)
-            seeds = np.zeros(len(hashes) - SEED_WORDS + 1, np.uint64)
-            for j in range(SEED_WORDS):
-                seeds = seeds * np.uint64(ODD) + hashes[j : j + len(seeds)]
-            seeds = _mixed(seeds)
-            at = anchors(seeds, text_of)
-            codes = np.maximum(hashes >> np.uint64(48), 1).astype(">u2")
-            text = text_of[at]
-
-            def beside(steps: np.ndarray) -> pa.Array:
-                where = at[:, None] + steps
-                inside = (where >= first[text][:, None]) & (where < (first + counts)[text][:, None])
-                words = np.where(inside, codes[np.clip(where, 0, len(codes) - 1)], 0).astype(">u2")
-                fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REACH), len(at), [None, pa.py_buffer(words.tobytes())])
-                return fixed.cast(pa.binary())
-
-            right, left = beside(np.arange(SEED_WORDS, MIN_WORDS)), beside(-np.arange(1, REACH + 1))
-            place = pa.array(text)
-            columns = [pa.array(seeds[at].view(np.int64)), right, left, rows.column("doc_id").take(place), rows.column("row").take(place), pa.array((at - first[text]).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["seed", "right", "left", "doc_id", "row", "at"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(run, SUFFIXES)
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two rows of codes share from the start; a missing word equals nothing."""
-    same = np.ones((len(a), REACH + 1), bool)
-    same[:, :-1] = (a == b) & (a != 0)
-    same[:, -1] = False
-    return same.argmin(axis=1)
-
-
-def shared_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of sorted neighbours with ``MIN_WORDS`` words in common: ``run, doc_id, row, at, l, r``.
-
-    Keeps one row between batches, so a run can have any length. ``l`` and ``r`` are
-    the words shared with the neighbour; a run's least values hold for all its rows.
-    A row is in two runs: a long one, in which all have enough in common, and one that
-    ends where the shared words change, so that nothing of a longer match is lost.
-    """
-    made, held, open_at = TaskContext.get().partitionId() << 40, None, None
-    wide, l_run, r_run, alike, shared = 0, 0, 0, 0, (0, 0)
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([held, batch] if held is not None else [batch]).combine_chunks().to_batches()[0]
-        seed = rows.column("seed").to_numpy()
-        right, left = (np.frombuffer(b"".join(rows.column(c).to_pylist()), ">u2").reshape(-1, REACH) for c in ("right", "left"))
-        near = np.flatnonzero(seed[1:] == seed[:-1]) + 1
-        r, l = _common(right[near], right[near - 1]), _common(left[near], left[near - 1])
-        match = l + r >= REACH
-        found: list[tuple[int, int, int, int]] = []
-        last = 0 if open_at is not None else -1
-        for i, a, b in zip(near[match].tolist(), l[match].tolist(), r[match].tolist()):
-            if last != i - 1 or min(a, l_run) + min(b, r_run) < REACH:
-                made += 1
-                wide, l_run, r_run = made, a, b
-                found.append((i - 1, wide, a, b))
-            if last != i - 1 or (a, b) != shared:
-                made += 1
-                alike, shared = made, (a, b)
-                found.append((i - 1, alike, a, b))
-            l_run, r_run, last = min(a, l_run), min(b, r_run), i
-            found += [(i, wide, a, b), (i, alike, a, b)]
-        open_at = last if last == rows.num_rows - 1 else None
-        held = rows.slice(rows.num_rows - 1)
-        if found:
-            index, runs, ls, rs = (pa.array(x, pa.int64()) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([runs, *(rows.column(c).take(index) for c in ("doc_id", "row", "at")), ls, rs], ["run", "doc_id", "row", "at", "l", "r"])
+            seeds = _rolled(hashes, range(SEED_WORDS), SEED_WORDS)
+            # A few seeds, the last one overlapping, cover all words of a window.
+            windows = _rolled(seeds, [*range(0, REACH, SEED_WORDS), REACH], REACH + 1)
+            whole = np.flatnonzero(text_of[: 1 - MIN_WORDS] == text_of[MIN_WORDS - 1 :])
+            if not len(whole):
+                continue
+            at, text = least_seeds(seeds)[whole], text_of[whole]
+            moved = np.concatenate(([True], at[1:] != at[:-1]))
+            first = np.flatnonzero(np.concatenate(([True], (seeds[at[1:]] != seeds[at[:-1]]) | (text[1:] != text[:-1]))))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(whole)).astype(np.int32)), pa.array(windows[whole].view(np.int64)))
+            places = np.add.reduceat(moved, first, dtype=np.int32)
+            start = whole[first] - (np.cumsum(counts) - counts)[text[first]]
+            taken = pa.array(text[first])
+            columns = [pa.array(seeds[at[first]].view(np.int64)), pa.array(places), lists, rows.column("doc_id").take(taken), rows.column("row").take(taken), pa.array(start.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["seed", "places", "windows", "doc_id", "row", "start"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(run, WINDOWS)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -179,21 +122,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     and shorter texts have no passages. Exactly repeated rows count as one document.
     A passage that repeats within its own document is reported after its first place.
     """
-    order = ["seed", "right", "left", "doc_id", "row", "at"]
-    sorted_suffixes = sparse_suffixes(docs).repartition("seed").sortWithinPartitions(*order)
-    members = sorted_suffixes.mapInArrow(shared_runs, "run long, doc_id long, row long, at int, l long, r long").checkpoint()
-    runs = members.groupBy("run").agg(F.min(F.struct("doc_id", "row", "at")).alias("o"), F.min("l").alias("l"), F.min("r").alias("r"))
-    end = lambda at: F.col(at) + SEED_WORDS + F.col("r")
-    later = members.drop("l", "r").join(runs, "run").where("not (row = o.row and at = o.at)")
-    start = F.col("at") - F.col("l")
-    spans = later.select(
-        "doc_id",
-        "row",
-        F.when(F.col("row") == F.col("o.row"), F.greatest(start, end("o.at"))).otherwise(start).alias("start"),
-        end("at").alias("end"),
-        F.col("o.doc_id").alias("first"),
-    ).where("start < end")
-    spans = spans.groupBy("doc_id", "row", "start").agg(F.max("end").alias("end"), F.min("first").alias("first"))
+    # All that follows up to the grouping by row is parted by seed, so windows are shuffled once.
+    seeded = seeded_windows(docs).repartition("seed").withColumn("found", F.sum("places").over(Window.partitionBy("seed")))
+    windows = seeded.where("found > 1").select("seed", "doc_id", "row", "start", F.posexplode("windows").alias("i", "window"))
+    place = F.struct("doc_id", "row", (F.col("start") + F.col("i")).alias("start"))
+    windows = windows.select("seed", "window", place.alias("p"))
+    later = windows.withColumn("o", F.first("p").over(Window.partitionBy("seed", "window").orderBy("p"))).where("p.row <> o.row or p.start <> o.start")
+    # Repeats that start within 50 words of each other leave no gap; one that overlaps its own original starts after it.
+    own = (F.col("p.row") == F.col("o.row")) & (F.col("p.start") < F.col("o.start") + MIN_WORDS)
+    start = F.when(own, F.col("o.start") + MIN_WORDS).otherwise(F.col("p.start"))
+    block = F.when(own, -start).otherwise(F.floor(start / MIN_WORDS))
+    spans = later.select("p.doc_id", "p.row", block.alias("block"), start.alias("start"), (F.col("p.start") + MIN_WORDS).alias("end"), F.col("o.doc_id").alias("first"))
+    spans = spans.groupBy("row", "block").agg(F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("first").alias("firsts"))
     text = Window.partitionBy("row").orderBy("start")
     reached = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
     cut = spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
@@ -202,7 +142,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.first("doc_id").alias("doc_id"),
         F.min("start").alias("start_word"),
         F.max("end").alias("end_word"),
-        F.array_sort(F.collect_set("first")).alias("first_doc_ids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("firsts")))).alias("first_doc_ids"),
     ).select("doc_id", "row", "start_word", "end_word", "first_doc_ids")
 
 

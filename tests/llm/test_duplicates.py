@@ -94,6 +94,19 @@ def test_repeated_passages_equal_brute_force(spark):
     assert found == _repeated_words(rows)
 
 
+def test_passage_that_ends_in_a_frequent_line_is_found(spark):
+    rng = random.Random(4)
+    line, rows = _words(rng, 40), []
+    for _ in range(30):
+        passage = _words(rng, 15) + line
+        rows += [(len(rows) + i, " ".join(_words(rng, 20) + passage + _words(rng, 20))) for i in range(2)]
+    rows += [(1000 + i, " ".join(_words(rng, 20) + line + _words(rng, 20))) for i in range(500)]
+    found = {}
+    for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS).repartition(5)).collect():
+        found.setdefault(r.doc_id, set()).update(range(r.start_word, r.end_word))
+    assert len(found) == 30 and found == _repeated_words(rows)
+
+
 def test_removing_repeats_keeps_originals_and_clean_texts(spark):
     rows = _passage_rows()
     docs = spark.createDataFrame([(*r, 1) for r in rows], DOCS + ", spans int")
@@ -106,7 +119,7 @@ def test_removing_repeats_keeps_originals_and_clean_texts(spark):
 
 def test_word_after_word_repeated_keeps_few_anchors(spark):
     docs = spark.createDataFrame([(1, "ha " * 2000), (2, "ha " * 1500 + "end")], DOCS)
-    assert passages.sparse_suffixes(docs).count() < 250
+    assert passages.seeded_windows(docs).count() < 250
     left = {r.doc_id: len(r.text.split()) for r in passages.remove_repeats(docs).collect()}
     assert sum(left.values()) < 300 and 1 in left
 
