@@ -2,7 +2,8 @@
 
 A text is a multiset of paragraphs, cut further at the ends of clauses so that a
 small edit changes a small part. Each part is hashed to a wide vector of bits, and
-the fingerprint is the sum of these vectors modulo 2^16, with the number of parts.
+the fingerprint is the sum of these vectors, with the number of parts. It is written
+modulo 2^16 but compared in full, so that texts of any length can be told apart.
 The order of parts does not matter, and a part is inserted or deleted by adding or
 subtracting its vector. Because the bits are random, the distance of two
 fingerprints tells how many parts the texts do not share.
@@ -31,11 +32,11 @@ LAST = (1 << 63) - 1
 
 
 def multiset_hash(text: bytes) -> np.ndarray:
-    """Part count and lane sums of a text, modulo 2^16."""
+    """Part count and lane sums of a text."""
     parts = PART_END.split(text)
     digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, parts)), np.uint8).reshape(-1, LANES // 8)
     sums = np.unpackbits(digests, axis=1).sum(axis=0, dtype=np.uint64)
-    return np.concatenate(([len(parts)], sums)).astype(np.uint16)
+    return np.concatenate((np.array([len(parts)], np.uint64), sums))
 
 
 def insert(fingerprint: np.ndarray, text: bytes) -> np.ndarray:
@@ -50,11 +51,12 @@ def delete(fingerprint: np.ndarray, text: bytes) -> np.ndarray:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """About the share of parts that two texts have in common, 0 to 1; 1 for equal fingerprints."""
-    x, y = (2.0 * f[1:].view(np.int16) - f[:1].view(np.int16) for f in (a, b))
+    x, y = (2.0 * f[1:] - f[:1] for f in (a, b))
     return float(np.clip(1 - ((x - y) ** 2).sum() / max(1.0, (x**2).sum() + (y**2).sum()), 0, 1))
 
 
 def as_text(fingerprint: np.ndarray) -> str:
+    """Part count and lane sums modulo 2^16, as hexadecimal digits."""
     return fingerprint.astype(">u2").tobytes().hex()
 
 

@@ -133,6 +133,15 @@ def test_multiset_hash_adds_up_and_ignores_order():
     assert fingerprints.likeness(both, both) == 1
 
 
+def test_likeness_holds_for_very_long_texts():
+    for n in (1000, 33_000, 70_000):
+        a, b = ([f"{name}{i}" for i in range(n)] for name in "ab")
+        whole, other, part, edited, blank = (fingerprints.multiset_hash("\n".join(x).encode()) for x in (a, b, a[: n * 3 // 4], a[: n * 3 // 4] + b[: n // 4], [""] * n))
+        assert fingerprints.likeness(whole, other) < 0.25 and fingerprints.likeness(whole, blank) < 0.25
+        assert 0.75 < fingerprints.likeness(whole, part) < 0.95 and 0.6 < fingerprints.likeness(whole, edited) < 0.9
+        assert fingerprints.likeness(blank, fingerprints.delete(blank, b"\n" * (n // 4 - 1))) > 0.9
+
+
 def test_edited_texts_follow_the_next_document(spark):
     rng = random.Random(2)
     texts = {i: "\n".join(" ".join(_words(rng, 6)) for _ in range(rng.randrange(40))) + "é" * (i % 3) for i in range(0, 300, 3)}
