@@ -1,4 +1,10 @@
-"""Known licence texts and one-line notices, each with its SPDX identifier."""
+"""Known licence texts and one-line notices, each with its SPDX identifier.
+
+Short licences stand here; the longer ones are the files of ``full_licenses``.
+"""
+
+import re
+from importlib.resources import files
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
 THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
@@ -61,6 +67,50 @@ LICENSES = {
     "BSD 3-Clause License\n" + _BSD_START + _BSD_NAMES + _BSD_AS_IS: "BSD-3-Clause",
 }
 
+#: Files of ``full_licenses``, and how many paragraphs stand before the terms and are often left out.
+FULL_LICENSES = {
+    "Apache-2.0": 1,
+    "Artistic-1.0-Perl": 1,
+    "BSD-3-Clause": 0,
+    "BSL-1.0": 1,
+    "CC0-1.0": 3,
+    "GFDL-1.2-only": 2,
+    "GFDL-1.3-only": 2,
+    "GPL-1.0-only": 3,
+    "GPL-2.0-only": 2,
+    "GPL-3.0-only": 2,
+    "LGPL-2.0-only": 3,
+    "LGPL-2.1-only": 3,
+    "LGPL-3.0-only": 2,
+    "MPL-1.1": 1,
+    "MPL-2.0": 1,
+    "Unlicense": 0,
+    "Zlib": 0,
+}
+#: Where a text may end early: before its closing line, or before its appendix.
+_CLOSING = re.compile(r"\n\s*(END OF TERMS AND CONDITIONS|APPENDIX: How|How to Apply These Terms|ADDENDUM: How|EXHIBIT A -|The End)", re.IGNORECASE)
+_ADDRESS = re.compile(r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301\s+USA")
+#: The Free Software Foundation's addresses over the years.
+_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+#: A line to fill in; filled in, it is a copyright line and does not count.
+_TO_FILL = re.compile(r"\n *Copyright \[yyyy\].*")
+
+
+def full_wordings(text: str, heading: int) -> set[str]:
+    """``text`` as it is found in use: with and without its heading and appendix, with each address."""
+    ends = {text, *(text[: m.start()] for m in _CLOSING.finditer(text))}
+    cut = {"\n\n".join(re.split(r"\n\s*\n", end.strip())[n:]) for end in ends for n in range(heading + 1)}
+    return {new for t in cut for new in (t, _TO_FILL.sub("", t), *(_ADDRESS.sub(a, t) for a in _ADDRESSES))}
+
+
+for _name, _heading in FULL_LICENSES.items():
+    _text = (files(__package__) / "full_licenses" / f"{_name}.txt").read_text("utf-8")
+    LICENSES |= dict.fromkeys(sorted(full_wordings(_text, _heading)), _name)
+
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the MIT License.": "MIT",

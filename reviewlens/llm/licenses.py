@@ -28,6 +28,7 @@ SPELLINGS = {
     " whilst ": " while ",
     " acknowledgement": " acknowledgment",
     " copyright owner": " copyright holder",
+    " https ": " http ",
 }
 
 

@@ -7,12 +7,13 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewlens.llm import licenses, mixing, packing, search, urls
+from reviewlens.llm import license_texts, licenses, mixing, packing, search, urls
 from reviewlens.llm.license_texts import LICENSES
 
 DOCS = "doc_id long, text string, source string"
@@ -131,6 +132,23 @@ def test_license_texts_match_in_any_dress(spark):
     assert found == {1: ("MIT", []), 2: ("MIT", []), 3: (None, []), 4: (None, []), 5: (None, []), 6: (None, ["MIT", "CC-BY-NC-4.0"])}
 
 
+def test_long_licenses_match_with_and_without_heading_and_appendix(spark):
+    folder = Path(license_texts.__file__).parent / "full_licenses"
+    texts = {p.stem: p.read_text() for p in folder.glob("*.txt")}
+    apache, gpl = texts["Apache-2.0"], texts["GPL-2.0-only"]
+    rows = [(name, text) for name, text in texts.items()]
+    rows += [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 Jo Doe")),
+        ("Apache-2.0", apache[apache.index("TERMS AND") : apache.index("APPENDIX")]),
+        ("GPL-2.0-only", gpl[gpl.index("Preamble") : gpl.index("END OF TERMS")]),
+        ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+        ("GPL-3.0-only", texts["GPL-3.0-only"].replace("https:", "http:")),
+        (None, gpl.replace("free software", "costly software")),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.license for r in licenses.scan_licenses(docs).collect()} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_url_rules_and_parts(spark):
     cases = {
         "https://A.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
