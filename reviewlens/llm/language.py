@@ -150,9 +150,15 @@ def language_model_of(docs: DataFrame) -> LanguageModel:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the learned languages; texts without letters go."""
+    """The rows of ``docs`` whose text is in one of the learned languages; texts without letters go.
+
+    Where no language could be learned, every text with a letter stays.
+    """
+    model = language_model_of(docs)
+    if not model.families:
+        model = LanguageModel({"any": ["any"]}, [], {"any": []})
     kept = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))
-    found = predict_languages(kept, language_model_of(docs)).where(F.col("lang_pred") != UNKNOWN)
+    found = predict_languages(kept, model).where(F.col("lang_pred") != UNKNOWN)
     return found.select("row.*")
 
 

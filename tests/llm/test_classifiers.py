@@ -48,3 +48,9 @@ def test_labels_of_one_class_give_one_score(spark):
     labelled = spark.createDataFrame([("x y z", 0)], "text string, toxic int")
     assert {round(r.score, 6) for r in toxicity.score_toxicity(docs, labelled).collect()} == {0.0}
     assert {round(r.score, 6) for r in toxicity.score_toxicity(docs, labelled.limit(0)).collect()} == {0.0}
+
+
+def test_unlabelled_texts_stay_if_no_language_was_learned(spark):
+    rows = [(1, "Some plain words.", None), (2, "ß", None), (3, None, None), (4, "", None), (5, "12 - 3!", None), (None, "more words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.keep_identified(docs).collect()} == {1, 2, None}
