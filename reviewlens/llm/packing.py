@@ -46,11 +46,16 @@ class WordTokens:
     The vocabulary's tokens never cross white space, so a text's ids are those of
     its words in turn; nor do they join letters with closing marks. Words are remembered in two generations: once the newer is
     full, it becomes the older, and words still in use move over from there.
+
+    A text that holds one of the vocabulary's special strings, such as an end mark, is
+    encoded whole, as these are found anywhere and only in their exact case.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True  # a word in lower case may look like one
+        self.whole = Tokenizer.from_file(path)
+        self.special = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.known: dict[bytes, bytes] = {}
@@ -61,7 +66,8 @@ class WordTokens:
         return (text.lower() if self.ignores_case and b"\xcc" not in text else text).split()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = list(map(self._words, texts))
+        whole = {i: self.whole.encode(t.decode(), add_special_tokens=False).ids for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        split = [[] if i in whole else self._words(t) for i, t in enumerate(texts)]
         words = set().union(*split)
         new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
@@ -79,7 +85,7 @@ class WordTokens:
             for w, e in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
                 known[w] = np.array(e.ids, "<u4").tobytes()
         known.update({w: known[stem] + known[w[len(stem) :]] for w, stem in stems.items()})
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [np.array(whole[i], "<u4").tobytes() if i in whole else b"".join(map(known.__getitem__, words)) for i, words in enumerate(split)]
 
 
 @lru_cache(maxsize=1)

@@ -73,12 +73,12 @@ def test_closest_fill_equals_trying_all_sums():
 
 def test_packing_is_an_exact_round_trip(spark):
     rng = random.Random(5)
-    words = ["Don't", "naïve", "x1y22", "<|endoftext|>", "ΣΑΣ.", "the", "é" * 30, "\U0001f600", "a\u00a0b"]
+    words = ["Don't", "naïve", "x1y22", "ΣΑΣ.", "the", "é" * 30, "\U0001f600", "a\u00a0b"]
     rows = [(i, " ".join(rng.choices(words, k=rng.randrange(400))), "s") for i in range(150)]
     rows += [(900, " ".join(rng.choices(words, k=9000)), "s"), (901, None, "s"), (902, "", "s")]
+    rows += [(903 + i, f"{' '.join(rng.choices(words, k=300))} {mark} end{mark}.", "s") for i, mark in enumerate(["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"])]
     found = packing.pack_documents(spark.createDataFrame(rows, DOCS), window=256).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     for i, text, _ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own, at = found[found.doc_id == i].sort_values("start"), 0
