@@ -294,7 +294,7 @@ def incremental_interactions_merge(spark: SparkSession, tables_dir: str) -> Data
 
 # ---- reference SQL (DuckDB, over the input tables as views) for jobs with an exact answer ----
 
-_RATINGS_CTE = r"""
+RATINGS_CTE = r"""
 parsed AS (
   SELECT user_id, item_id, TRY_CAST(regexp_replace(score_raw, '^\s+|\s+$', '', 'g') AS DOUBLE) AS rating
   FROM book_reviews),
@@ -313,37 +313,37 @@ kept_items AS (
   FROM kept GROUP BY item_id)
 """
 
-BUILD_INTERACTIONS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM interactions"
-AVERAGE_DUPLICATE_RATINGS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM averaged"
+BUILD_INTERACTIONS_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_id, rating FROM interactions"
+AVERAGE_DUPLICATE_RATINGS_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_id, rating FROM averaged"
 AUDIT_INCOMPLETE_ROWS_SQL = (
-    f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM averaged "
+    f"WITH {RATINGS_CTE} SELECT user_id, item_id, rating FROM averaged "
     "WHERE user_id IS NULL OR item_id IS NULL OR rating IS NULL"
 )
-USER_ACTIVITY_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_count FROM activity"
-TOP_USERS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_count, CAST(rnk AS INTEGER) AS rank FROM top_users"
-RESTRICT_TO_TOP_USERS_SQL = f"WITH {_RATINGS_CTE} SELECT user_id, item_id, rating FROM kept"
-BUILD_TRAINING_SET_SQL = f"""WITH {_RATINGS_CTE}
+USER_ACTIVITY_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_count FROM activity"
+TOP_USERS_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_count, CAST(rnk AS INTEGER) AS rank FROM top_users"
+RESTRICT_TO_TOP_USERS_SQL = f"WITH {RATINGS_CTE} SELECT user_id, item_id, rating FROM kept"
+BUILD_TRAINING_SET_SQL = f"""WITH {RATINGS_CTE}
 SELECT k.user_id, k.item_id, k.rating, u.user_index, i.item_index
 FROM kept k JOIN kept_users u USING (user_id) JOIN kept_items i USING (item_id)"""
-FIT_ID_INDEX_SQL = f"""WITH {_RATINGS_CTE}
+FIT_ID_INDEX_SQL = f"""WITH {RATINGS_CTE}
 SELECT 'user' AS kind, user_id AS label, CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) - 1 AS INTEGER) AS idx
 FROM interactions GROUP BY user_id
 UNION ALL
 SELECT 'item' AS kind, item_id AS label, CAST(row_number() OVER (ORDER BY count(*) DESC, item_id) - 1 AS INTEGER) AS idx
 FROM interactions GROUP BY item_id"""
-BUILD_NUMERIC_TRAINING_SET_SQL = f"""WITH {_RATINGS_CTE},
+BUILD_NUMERIC_TRAINING_SET_SQL = f"""WITH {RATINGS_CTE},
 all_users AS (
   SELECT user_id, CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) - 1 AS INTEGER) AS user_index
   FROM interactions GROUP BY user_id)
 SELECT u.user_index, CAST(TRY_CAST(i.item_id AS BIGINT) AS INTEGER) AS item, CAST(i.rating AS FLOAT) AS rating
 FROM interactions i JOIN all_users u USING (user_id)
 WHERE regexp_full_match(i.item_id, '[0-9]+') AND TRY_CAST(i.item_id AS BIGINT) <= 2147483647"""
-ENCODE_IDS_SQL = f"""WITH {_RATINGS_CTE}
+ENCODE_IDS_SQL = f"""WITH {RATINGS_CTE}
 SELECT r.request_id, r.user_id, u.user_index FROM rec_requests r JOIN kept_users u ON r.user_id = u.user_id"""
-KNOWN_USERS_SQL = f"""WITH {_RATINGS_CTE}
+KNOWN_USERS_SQL = f"""WITH {RATINGS_CTE}
 SELECT r.request_id, r.user_id, (u.user_id IS NOT NULL) AS known
 FROM rec_requests r LEFT JOIN kept_users u ON r.user_id = u.user_id"""
-INCREMENTAL_INTERACTIONS_SQL = f"""WITH {_RATINGS_CTE}
+INCREMENTAL_INTERACTIONS_SQL = f"""WITH {RATINGS_CTE}
 SELECT user_id, item_id, avg(rating) AS rating, count(rating) AS rating_count
 FROM parsed WHERE user_id IS NOT NULL GROUP BY user_id, item_id HAVING count(rating) > 0"""
 
@@ -361,7 +361,7 @@ def _hash_order_sql(salt: str) -> str:
     )
 
 
-ASSIGN_BATCHES_SQL = f"""WITH {_RATINGS_CTE}, {_hash_order_sql('batch')}
+ASSIGN_BATCHES_SQL = f"""WITH {RATINGS_CTE}, {_hash_order_sql('batch')}
 SELECT user_id, item_id, rating, CAST(floor(pos * 10 / n) + 1 AS INTEGER) AS batch FROM ordered"""
-TRAIN_TEST_SPLIT_SQL = f"""WITH {_RATINGS_CTE}, {_hash_order_sql('holdout')}
+TRAIN_TEST_SPLIT_SQL = f"""WITH {RATINGS_CTE}, {_hash_order_sql('holdout')}
 SELECT user_id, item_id, rating, CASE WHEN pos < round(0.8 * n) THEN 'train' ELSE 'test' END AS part FROM ordered"""

@@ -57,6 +57,7 @@ CASES = {
     "clean_review_text": (sentiment.clean_review_text, sentiment.CLEAN_REVIEW_TEXT_SQL),
     "rating_label": (sentiment.rating_label, sentiment.RATING_LABEL_SQL),
     "rating_label_counts": (sentiment.rating_label_counts, sentiment.RATING_LABEL_COUNTS_SQL),
+    "also_read_items": (serving.also_read_items, serving.ALSO_READ_SQL),
     "item_neighbors": (serving.item_neighbors, serving.ITEM_NEIGHBORS_SQL),
     "text_polarity": (sentiment.text_polarity, sentiment.TEXT_POLARITY_SQL),
     "label_review_sentiment": (sentiment.label_review_sentiment, sentiment.LABEL_REVIEW_SENTIMENT_SQL),
