@@ -22,10 +22,11 @@ def parse_decimal(c: Column | str) -> Column:
     """Score text trimmed of surrounding white space and read as a double.
 
     Only decimal numbers count: other text, such as ``NaN``, ``Infinity`` or ``5d``,
-    gives NULL; nothing raises.
+    and numbers too large for a double, such as ``1e999``, give NULL; nothing raises.
     """
     trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(DECIMAL), trimmed.try_cast("double"))
+    number = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def parse_score(c: Column | str) -> Column:

@@ -78,13 +78,8 @@ def with_polarity(df: DataFrame, clean_col: str, lexicon: DataFrame, out: str =
     return df.withColumn(out, polarity(F.col(clean_col), lexicon))
 
 
-def label_reviews(
-    reviews: DataFrame,
-    lexicon: DataFrame,
-    score_range: tuple[int, int] | None = None,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Usable reviews with ``review_score, clean_text, rating_sentiment, polarity, polarity_sentiment``.
+def rated_reviews(reviews: DataFrame, score_range: tuple[int, int] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Usable reviews with ``review_score, clean_text, rating_sentiment``.
 
     Keeps rows with a review text and a raw score whose cleaned text is not
     empty; ``score_range`` optionally keeps integer scores in an inclusive
@@ -99,8 +94,17 @@ def label_reviews(
     ).where(F.col("clean_text") != "")
     if score_range is not None:
         cleaned = cleaned.where(F.col("review_score").between(score_range[0], score_range[1]))
-    labelled = cleaned.select(*keep, "review_score", "clean_text", rating_label("review_score").alias("rating_sentiment"))
-    scored = with_polarity(labelled, "clean_text", lexicon)
+    return cleaned.select(*keep, "review_score", "clean_text", rating_label("review_score").alias("rating_sentiment"))
+
+
+def label_reviews(
+    reviews: DataFrame,
+    lexicon: DataFrame,
+    score_range: tuple[int, int] | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """The rows of :func:`rated_reviews` with ``polarity`` and ``polarity_sentiment`` too."""
+    scored = with_polarity(rated_reviews(reviews, score_range, keep), "clean_text", lexicon)
     return scored.withColumn("polarity_sentiment", polarity_label("polarity"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.context import dataset_root, ensure_checkpoint_dir, input_stamp, run_folder
-from reviewlens.operators import catalog, collaborative, indexing, interactions, sampling
+from reviewlens.operators import catalog, collaborative, fold_in, indexing, interactions, list_metrics, neighbors, sampling
 from reviewlens.sources.sinks import write_batches, write_parquet
 from reviewlens.sources.tables import read_table
 
@@ -256,6 +256,45 @@ def recommend_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chosen.select("user_index", "user_id").join(recs, "user_index").select("user_id", "rank", "item_id", "score")
 
 
+def evaluate_top_lists(spark: SparkSession, tables_dir: str, k: int = 10, liked_above: float = 4) -> DataFrame:
+    """Per user, how many liked hold-out items the model's list has, beside a list of popular items.
+
+    The means of each method are stored as a report.
+    """
+    bundle, _, train, test = _evaluation(spark, tables_dir)
+    seen = train.select("user_id", "user_index", "item_id")
+    relevant = test.where(F.col("rating") > liked_above).join(seen.select("user_id").distinct(), "user_id", "left_semi").select("user_id", "item_id")
+    users = seen.join(relevant, "user_id", "left_semi").groupBy("user_id", F.col("user_index").alias("id")).agg(F.collect_set("item_id").alias("seen"))
+    items = indexing.decode_ids(bundle.model.itemFactors, "id", bundle.item_index, "item_id")
+    queries = users.join(bundle.model.userFactors, "id")
+    als = neighbors.top_k(
+        queries, items, k=k, query_keys=["user_id"], query_vec="features", group="item_id", cand_vec="features", metric="dot", float_scores=True, exclude="seen"
+    )
+    popular = list_metrics.unseen_popular(seen.select("user_id", "item_id"), k)
+    scored = [list_metrics.score_lists(lists, relevant, k).select(F.lit(name).alias("method"), "*") for name, lists in (("als", als), ("popular", popular))]
+    path = run_folder(spark, tables_dir, "top_list_evaluation")
+    write_parquet(scored[0].unionByName(scored[1]), f"{path}/users")
+    stored = spark.read.parquet(f"{path}/users")
+    write_parquet(list_metrics.mean_metrics(stored, k), f"{path}/report")
+    return stored
+
+
+def recommend_new_readers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Ten items for every reader outside the served model who rated at least one of its items."""
+    bundle = served_bundle(spark, tables_dir)
+    items = indexing.decode_ids(bundle.model.itemFactors, "id", bundle.item_index, "item_id").select("item_id", "features")
+    known = bundle.user_index.select(F.col("label").alias("user_id"))
+    ratings = _interactions(spark, tables_dir).join(known, "user_id", "left_anti")
+    ensure_checkpoint_dir(spark)
+    readers = fold_in.fold_in(ratings, items, bundle.params.reg).checkpoint()
+    lists = neighbors.top_k(
+        readers, items, k=k, query_keys=["user_id"], query_vec="features", group="item_id", cand_vec="features", metric="dot", float_scores=True
+    )
+    titles = catalog.item_titles(_reviews(spark, tables_dir).join(items.select("item_id"), "item_id", "left_semi"))
+    named = lists.join(readers.select("user_id", "rated_items"), "user_id").join(titles, "item_id", "left")
+    return named.select("user_id", "rank", "item_id", "title", F.col("score").cast("float").alias("score"), "rated_items")
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interactions tagged 'train' or 'test', 80/20, repeatable."""
     return sampling.train_test_split(_interactions(spark, tables_dir), ["user_id", "item_id"], train=0.8, seed=42)

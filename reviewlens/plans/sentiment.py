@@ -9,7 +9,7 @@ from reviewlens.context import run_folder
 from reviewlens.functions import scores
 from reviewlens.functions.scores import parse_score
 from reviewlens.functions.text import clean_text
-from reviewlens.operators import sampling, sentiment
+from reviewlens.operators import sampling, sentiment, sentiment_model
 from reviewlens.operators.profiling import value_counts
 from reviewlens.sources.sinks import CSV_QUOTED, write_batches, write_csv_single, write_parquet
 from reviewlens.sources.tables import REVIEW_TEXT_COLUMNS, read_table
@@ -70,6 +70,22 @@ def balanced_sentiment_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scored review with the sentiment that a model learned from other texts gives it.
+
+    The model is saved beside a report of the test rows by actual and predicted label.
+    """
+    path = run_folder(spark, tables_dir, "models/sentiment")
+    rated = sentiment.rated_reviews(_reviews(spark, tables_dir), (1, 5)).select("clean_text", "rating_sentiment")
+    parted = sentiment_model.split_by_text(rated)
+    model = sentiment_model.fit_sentiment_model(parted.where("part = 'train'"))
+    if model is not None:
+        model.write().save(f"{path}/model")
+    result = sentiment_model.predict_sentiment(model, parted)
+    write_parquet(sentiment_model.confusion(result.where("part = 'test'")), f"{path}/report")
+    return result
+
+
 def clean_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct review text with its cleaned form."""
     texts = _reviews(spark, tables_dir).select("review_text").where(F.col("review_text").isNotNull()).distinct()

@@ -45,3 +45,10 @@ def test_label_plan_has_no_row_at_a_time_python(spark, data_root):
     plan = label_reviews(reviews, lexicon)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert "ArrowEvalPython" in plan
+
+
+def test_numbers_beyond_a_double_are_no_scores(spark):
+    from reviewlens.functions.scores import parse_decimal
+
+    rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",), (" 4.5 ",)], "s string")
+    assert [r[0] for r in rows.select(parse_decimal("s")).collect()] == [None, None, 1000.0, 4.5]
