@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -93,15 +94,16 @@ def test_packing_is_an_exact_round_trip(spark):
     assert used / (256 * found.sequence_id.nunique()) > 0.98  # little padding
 
 
-def test_search_equals_scoring_every_document(spark):
+@pytest.mark.parametrize("shard_docs", [30, 4096])
+def test_search_equals_scoring_every_document(spark, shard_docs):
     rng = random.Random(6)
     vocabulary = [f"t{i}" for i in range(300)]
     skewed = [1 / (i + 1) for i in range(300)]
     rows = [(i, " ".join(rng.choices(vocabulary, skewed, k=rng.randrange(120)))) for i in range(500)]
     rows += [(1000, rows[3][1]), (1001, None), (1002, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
     queries = docs.where("doc_id % 25 = 0 or doc_id > 999").withColumnRenamed("doc_id", "query_id")
-    found = search.search(search.build_index(docs), queries, query_block=9).toPandas()
+    found = search.search(search.build_index(docs, shard_docs), queries, pass_terms=500).toPandas()
     counts = {i: Counter((t or "").split()) for i, t in rows}
     frequency = Counter(t for c in counts.values() for t in c)
     mean = sum(c.total() for c in counts.values()) / len(rows)
@@ -118,6 +120,12 @@ def test_search_equals_scoring_every_document(spark):
         assert np.allclose(own.score, [scores[i] for i in best])
 
 
+def test_a_document_held_twice_takes_two_ranks(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "b"), (None, "a b")], "doc_id long, text string")
+    found = search.search(search.build_index(docs), docs.select(F.lit(7).alias("query_id"), "text").limit(1)).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == [1, 1, 2]
+
+
 def test_license_texts_match_in_any_dress(spark):
     mit = next(t for t, name in LICENSES.items() if name == "MIT")
     rows = [
