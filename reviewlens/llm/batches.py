@@ -21,7 +21,8 @@ def text_slices(
     """Cut batches so that a slice holds about ``max_bytes`` of text, at least one row.
 
     Yields the slice and its texts as UTF-8 bytes; a NULL text is empty. Memory
-    thus follows the longest text, not the number of rows in a batch.
+    thus follows the longest text, not the number of rows in a batch. Memory that Arrow
+    holds in reserve goes back at the end, as the worker may idle beside those of later jobs.
     """
     for batch in batches:
         texts = [t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]
@@ -33,3 +34,4 @@ def text_slices(
             held += len(t)
         if start < len(texts):
             yield batch.slice(start), texts[start:]
+    pa.default_memory_pool().release_unused()

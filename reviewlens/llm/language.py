@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -149,17 +150,49 @@ def language_model_of(docs: DataFrame) -> LanguageModel:
     return fit_language_model(_fold(docs).where("not held_out"))
 
 
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
+def letter_blocks(text: bytes) -> np.ndarray:
+    """The Unicode block of 128 characters that each letter of a UTF-8 text lies in."""
+    characters = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
+    return characters[_letters()[characters]] >> 7
+
+
+def learned_blocks(labelled: DataFrame, least_share: float = 0.001) -> list[int]:
+    """Blocks that hold at least ``least_share`` of the letters of the labelled texts, a quotation here and there left out."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches, "text"):
+            blocks, counts = np.unique(np.concatenate([letter_blocks(t) for t in texts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(counts)], ["block", "letters"])
+
+    texts = labelled.where("lang is not null").select("text")
+    counts = texts.mapInArrow(run, "block int, letters long").groupBy("block").agg(F.sum("letters").alias("n")).collect()
+    return [r.block for r in counts if r.n >= least_share * sum(r.n for r in counts)]
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the learned languages; texts without letters go.
+    """The rows of ``docs`` whose text can be in one of the learned languages.
 
-    Where no language could be learned, every text with a letter stays.
+    Texts without letters go, and so do those with most of their letters in alphabets
+    that no learned language uses. Where no language could be learned, every text with a
+    letter stays.
     """
-    model = language_model_of(docs)
-    if not model.families:
-        model = LanguageModel({"any": ["any"]}, [], {"any": []})
+    model, known = language_model_of(docs), np.zeros(0x110000 >> 7, bool)
+    known[learned_blocks(_fold(docs).where("not held_out")) or slice(None)] = True
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches, "text"):
+            blocks = [letter_blocks(t) for t in texts]
+            fits = [len(b) > 0 and 2 * np.count_nonzero(known[b]) >= len(b) for b in blocks]
+            fits = [f and (not model.families or model.predict(t)[0] != UNKNOWN) for f, t in zip(fits, texts)]
+            yield rows.filter(pa.array(fits, pa.bool_()))
+
     kept = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))
-    found = predict_languages(kept, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.select("row.*")
+    return kept.mapInArrow(run, kept.schema).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

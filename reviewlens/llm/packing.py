@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import os
 import string
+import threading
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,16 @@ from tokenizers import Tokenizer
 
 from reviewlens.context import ensure_checkpoint_dir
 from reviewlens.llm.batches import read_documents, text_slices
+from reviewlens.llm.memory import Memory
 from reviewlens.llm.ranking import rank_within
 
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers, in each of two generations.
-CACHED_WORDS = 400_000
+#: Bytes of remembered words in each of two generations. A Python worker keeps them from task to task.
+MEMORY_BYTES = 64 << 20
+#: Seconds without a packing task after which a worker forgets them.
+IDLE_SECONDS = 3
 MARKS = string.punctuation.encode()
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -44,8 +48,8 @@ class WordTokens:
     """Token ids of texts, as little-endian 32-bit integers, remembered by word.
 
     The vocabulary's tokens never cross white space, so a text's ids are those of
-    its words in turn; nor do they join letters with closing marks. Words are remembered in two generations: once the newer is
-    full, it becomes the older, and words still in use move over from there.
+    its words in turn; nor do they join letters with closing marks. What is remembered
+    is bounded, and forgotten once the worker goes on to other jobs.
 
     A text that holds one of the vocabulary's special strings, such as an end mark, is
     encoded whole, as these are found anywhere and only in their exact case.
@@ -54,12 +58,22 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # a word in lower case may look like one
-        self.whole = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
+        self.path = path
+        self.idle = threading.Timer(0, lambda: None)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.memory = Memory(MEMORY_BYTES)
+
+    @cached_property
+    def whole(self) -> Tokenizer:
+        """For the few texts with a special string."""
+        return Tokenizer.from_file(self.path)
+
+    def forget_when_idle(self) -> None:
+        self.idle = threading.Timer(IDLE_SECONDS, lambda: setattr(self, "memory", Memory(MEMORY_BYTES)))
+        self.idle.daemon = True
+        self.idle.start()
 
     def _words(self, text: bytes) -> list[bytes]:
         # A combining mark (0xCC begins most) may join a small letter but not the capital, so such texts keep their case.
@@ -68,23 +82,17 @@ class WordTokens:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         whole = {i: self.whole.encode(t.decode(), add_special_tokens=False).ids for i, t in enumerate(texts) if any(s in t for s in self.special)}
         split = [[] if i in whole else self._words(t) for i, t in enumerate(texts)]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.older, self.known = self.known, {}
-            new = words
-        known, older = self.known, self.older
-        known.update({w: older[w] for w in new if w in older})
-        new = {w for w in new if w not in known}
+        memory = self.memory
+        new, known = memory.missing(set().union(*split)), memory.known
         # Closing marks after an ASCII letter are tokens of their own, so that "word," needs only "word" and ",".
         stems = {w: stem for w in new if (stem := w.rstrip(MARKS)) != w and stem[-1:].isalpha()}
-        new = new.difference(stems).union(stems.values(), (w[len(stem) :] for w, stem in stems.items()))
-        new = [w for w in new if w not in known]
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        known.update({w: known[stem] + known[w[len(stem) :]] for w, stem in stems.items()})
+        bare = {w for w in new if w not in stems}.union(stems.values(), (w[len(stem) :] for w, stem in stems.items()))
+        bare = [w for w in bare if w not in known]
+        for i in range(0, len(bare), 10_000):
+            part = bare[i : i + 10_000]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            memory.keep((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        memory.keep((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items())
         return [np.array(whole[i], "<u4").tobytes() if i in whole else b"".join(map(known.__getitem__, words)) for i, words in enumerate(split)]
 
 
@@ -100,6 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_tokens(tokenizer_path)
+        words.idle.cancel()
         for rows, texts in text_slices(batches, "text"):
             row, start, length, crc, total = [], [], [], [], []
             for i, ids in enumerate(words.encode(texts)):
@@ -113,6 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end
                     total.append(len(ids) // 4)
             columns = [rows.column("doc_id").take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (start, length, crc, total))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        words.forget_when_idle()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)
 

@@ -171,7 +171,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("doc"), new], ["doc", "left"])
 
     schema = StructType([held.schema["doc"]]).add("left", "string")
-    done = held.select("doc", F.col("doc.text").alias("text"), "spans").mapInArrow(cut, schema).where("left is null or trim(left) <> ''")
+    done = held.select("doc", F.col("doc.text").alias("text"), "spans").mapInArrow(cut, schema).where(F.col("left").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
     return done.select(*[F.coalesce("left", "doc.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 

@@ -137,12 +137,14 @@ def _same_id(marked: DataFrame, classes: DataFrame) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: each component's smallest ``doc_id`` stays.
 
-    All columns are kept. Of rows that repeat that ``doc_id`` one stays. Rows without
-    a ``doc_id`` cannot be told apart and all stay.
+    All columns are kept. Of rows that repeat that ``doc_id`` the one with the smallest
+    hash stays. Rows without a ``doc_id`` cannot be told apart and all stay.
     """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    named = docs.join(first, "doc_id", "left_semi").select(*docs.columns, F.xxhash64(*docs.columns).alias("_hash"))
+    chosen = named.groupBy("doc_id").agg(F.min("_hash").alias("_hash"))
+    one = named.join(chosen, ["doc_id", "_hash"]).dropDuplicates(["doc_id"])
+    return one.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
