@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text that an operator takes at once; a longer text is taken alone.
@@ -25,13 +27,15 @@ def text_slices(
     holds in reserve goes back at the end, as the worker may idle beside those of later jobs.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]
+        column = batch.column(text).cast(pa.binary())
         start, held = 0, 0
-        for i, t in enumerate(texts):
-            if i > start and held + len(t) > max_bytes:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, held = i, 0
-            held += len(t)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        cuts = []
+        for i, size in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
+            if i > start and held + size > max_bytes:
+                cuts.append(start := i)
+                held = 0
+            held += size
+        for start, end in pairwise([0, *cuts, batch.num_rows]):
+            if start < end:
+                yield batch.slice(start, end - start), [t or b"" for t in column.slice(start, end - start).to_pylist()]
     pa.default_memory_pool().release_unused()

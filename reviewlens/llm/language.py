@@ -37,6 +37,8 @@ BUCKETS = 1024
 #: Labelled texts of each language used for fitting, about.
 SAMPLE_PER_LANGUAGE = 1500
 MAX_ITERATIONS = 30
+#: Bytes of text described at once; the numbers behind them take some times as much.
+SLICE_BYTES = 1 << 20
 
 
 def trigram_shares(text: bytes) -> np.ndarray:
@@ -114,7 +116,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, "text"):
+        for rows, texts in text_slices(batches, "text", SLICE_BYTES):
             x = pa.array([trigram_shares(t) for t in texts], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([rows.column("lang"), x], ["lang", "x"])
 
@@ -130,7 +132,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All columns of ``docs`` with ``lang_pred`` and ``score`` (0 to 1) from its whole ``text``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, "text"):
+        for rows, texts in text_slices(batches, "text", SLICE_BYTES):
             found = [model.predict(t) for t in texts]
             columns = [*rows.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, "lang_pred", "score"])
@@ -165,7 +167,7 @@ def learned_blocks(labelled: DataFrame, least_share: float = 0.001) -> list[int]
     """Blocks that hold at least ``least_share`` of the letters of the labelled texts, a quotation here and there left out."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, "text"):
+        for _, texts in text_slices(batches, "text", SLICE_BYTES):
             blocks, counts = np.unique(np.concatenate([letter_blocks(t) for t in texts]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(counts)], ["block", "letters"])
 
@@ -185,7 +187,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     known[learned_blocks(_fold(docs).where("not held_out")) or slice(None)] = True
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, "text"):
+        for rows, texts in text_slices(batches, "text", SLICE_BYTES):
             blocks = [letter_blocks(t) for t in texts]
             fits = [len(b) > 0 and 2 * np.count_nonzero(known[b]) >= len(b) for b in blocks]
             fits = [f and (not model.families or model.predict(t)[0] != UNKNOWN) for f, t in zip(fits, texts)]

@@ -37,7 +37,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Bytes of remembered words in each of two generations. A Python worker keeps them from task to task.
 MEMORY_BYTES = 64 << 20
-#: Seconds without a packing task after which a worker forgets them.
+#: Seconds without a packing task after which a worker drops them and the tokenizer.
 IDLE_SECONDS = 3
 MARKS = string.punctuation.encode()
 
@@ -71,7 +71,7 @@ class WordTokens:
         return Tokenizer.from_file(self.path)
 
     def forget_when_idle(self) -> None:
-        self.idle = threading.Timer(IDLE_SECONDS, lambda: setattr(self, "memory", Memory(MEMORY_BYTES)))
+        self.idle = threading.Timer(IDLE_SECONDS, _word_tokens.cache_clear)
         self.idle.daemon = True
         self.idle.start()
 

@@ -24,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.context import ensure_checkpoint_dir
@@ -141,9 +141,10 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     hash stays. Rows without a ``doc_id`` cannot be told apart and all stay.
     """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").select(*docs.columns, F.xxhash64(*docs.columns).alias("_hash"))
-    chosen = named.groupBy("doc_id").agg(F.min("_hash").alias("_hash"))
-    one = named.join(chosen, ["doc_id", "_hash"]).dropDuplicates(["doc_id"])
+    # Ranked where the join has put them, so that texts are shuffled once.
+    order = Window.partitionBy("doc_id").orderBy("_hash")
+    named = docs.join(first, "doc_id", "left_semi").withColumn("_hash", F.xxhash64(*docs.columns))
+    one = named.withColumn("_hash", F.row_number().over(order)).where("_hash = 1")
     return one.select(docs.columns).union(docs.where("doc_id is null"))
 
 
