@@ -25,6 +25,7 @@ import re
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens import __version__
 
@@ -102,16 +103,14 @@ def input_stamp(spark: SparkSession, tables_dir: str, *tables: str) -> str:
     """Short digest of the files behind some input tables: their names, sizes and times.
 
     Stored fits and copies carry it in their path, so they are found again only
-    while their input is the same. The driver lists files, it reads none.
+    while their input is the same. Spark lists the files, in parallel where there are
+    many, and reads none of them; the driver gets one row.
     """
-    found = []
-    for table in sorted(tables):
-        fs, path = _hadoop_path(spark, f"{tables_dir.rstrip('/')}/{table}.parquet")
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{table} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
+    paths = [f"{tables_dir.rstrip('/')}/{table}.parquet" for table in sorted(tables)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64(F.substring_index("path", "/", -2), "length", "modificationTime")
+    found = files.agg(F.count("*"), F.sum("length"), F.bit_xor(each)).first()
+    return hashlib.sha1(repr((sorted(tables), *found)).encode("utf-8")).hexdigest()[:12]
 
 
 def latest_committed(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
