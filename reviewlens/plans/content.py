@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.context import dataset_root, input_stamp, latest_committed, run_folder
-from reviewlens.operators import catalog, features
+from reviewlens.operators import catalog, features, misspelt, reception
+from reviewlens.plans.sentiment import SCORE_SQL
 from reviewlens.sources.sinks import write_batches, write_csv_quoted, write_parquet
 from reviewlens.sources.tables import read_table
 
@@ -102,6 +103,22 @@ def match_titles_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched.select("title", "catalog_title", "match", "review_count", "request_count")
 
 
+def match_misspelt_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog title meant by each search with a typing error.
+
+    The searches are the reviewed titles in lower case without their middle character.
+    """
+    title = F.lower("title")
+    typed = _reviews(spark, tables_dir).where(F.col("title") != "").select("title").distinct()
+    searches = typed.select(misspelt.drop_middle_character(title).alias("typed_title"))
+    return misspelt.match_misspelt(searches, _catalog(spark, tables_dir))
+
+
+def summarise_title_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How readers received every catalog title, with its most helpful review."""
+    return reception.title_reception(_catalog(spark, tables_dir), _reviews(spark, tables_dir))
+
+
 def split_in_half(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content catalog rows tagged with half 1 or 2 in full column order."""
     return catalog.split_in_half(content_catalog(spark, tables_dir))
@@ -307,6 +324,23 @@ SELECT c.title, CASE WHEN e.title IS NOT NULL THEN c.title ELSE l.title END AS c
        review_count, request_count
 FROM counted c LEFT JOIN (SELECT DISTINCT title FROM book_catalog) e ON c.title = e.title
 LEFT JOIN loose l ON c.folded = l.folded"""
+SUMMARISE_TITLE_REVIEWS_SQL = rf"""WITH scored AS (
+  SELECT title, review_text, {SCORE_SQL} AS score,
+         regexp_extract(helpfulness, '\A([0-9]{{1,9}})/([0-9]{{1,9}})\z', ['helpful', 'votes']) AS v
+  FROM book_reviews),
+received AS (
+  SELECT title, count(*) AS review_count, avg(score) FILTER (score BETWEEN 1 AND 5) AS mean_score,
+         count(*) FILTER (score IN (1, 2)) AS bad, count(*) FILTER (score IN (3, 4)) AS average,
+         count(*) FILTER (score = 5) AS good
+  FROM scored GROUP BY title),
+ranked AS (
+  SELECT title, review_text, v.helpful::BIGINT AS helpful, row_number() OVER (
+           PARTITION BY title ORDER BY v.helpful::BIGINT DESC, v.votes::BIGINT, review_text) AS rk
+  FROM scored WHERE v.helpful <> '' AND TRY_CAST(v.helpful AS BIGINT) > 0 AND review_text <> '')
+SELECT c.title, coalesce(review_count, 0) AS review_count, mean_score, coalesce(bad, 0) AS bad,
+       coalesce(average, 0) AS average, coalesce(good, 0) AS good, t.review_text AS top_review, t.helpful AS top_votes
+FROM (SELECT DISTINCT title FROM book_catalog WHERE title IS NOT NULL) c
+LEFT JOIN received r ON c.title = r.title LEFT JOIN ranked t ON c.title = t.title AND t.rk = 1"""
 SPLIT_IN_HALF_SQL = f"""WITH {_CONTENT_CTE},
 ordered AS (
   SELECT *, row_number() OVER (ORDER BY title NULLS FIRST, authors NULLS FIRST, categories NULLS FIRST,

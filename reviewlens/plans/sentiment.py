@@ -9,7 +9,7 @@ from reviewlens.context import run_folder
 from reviewlens.functions import scores
 from reviewlens.functions.scores import parse_score
 from reviewlens.functions.text import clean_text
-from reviewlens.operators import sampling, sentiment, sentiment_model
+from reviewlens.operators import reception, sampling, sentiment, sentiment_model
 from reviewlens.operators.profiling import value_counts
 from reviewlens.sources.sinks import CSV_QUOTED, write_batches, write_csv_single, write_parquet
 from reviewlens.sources.tables import REVIEW_TEXT_COLUMNS, read_table
@@ -86,6 +86,11 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def learn_sentiment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the scored reviews with how much it praises (1) or complains (-1)."""
+    return reception.sentiment_words(sentiment.rated_reviews(_reviews(spark, tables_dir), (1, 5)))
+
+
 def clean_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct review text with its cleaned form."""
     texts = _reviews(spark, tables_dir).select("review_text").where(F.col("review_text").isNotNull()).distinct()
@@ -137,26 +142,38 @@ def nonempty_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB, over the input tables as views) for jobs with an exact answer ----
 
-_SCORE = r"TRY_CAST(trunc(TRY_CAST(regexp_replace(score_raw, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER)"
+SCORE_SQL = r"TRY_CAST(trunc(TRY_CAST(regexp_replace(score_raw, '^\s+|\s+$', '', 'g') AS DOUBLE)) AS INTEGER)"
 _CLEAN = r"regexp_replace(lower(trim(review_text, ' ')), '[^a-z0-9\s]', '', 'g')"
 _LABEL = (
     "CASE WHEN review_score IS NULL THEN 'unknown' WHEN review_score < 3 THEN 'bad' "
     "WHEN review_score > 4 THEN 'good' ELSE 'average' END"
 )
 
-PARSE_REVIEW_SCORES_SQL = f"SELECT item_id, user_id, score_raw, {_SCORE} AS review_score FROM book_reviews"
-SCORE_HISTOGRAM_SQL = f"SELECT {_SCORE} AS review_score, count(*) AS review_count FROM book_reviews GROUP BY 1"
+PARSE_REVIEW_SCORES_SQL = f"SELECT item_id, user_id, score_raw, {SCORE_SQL} AS review_score FROM book_reviews"
+SCORE_HISTOGRAM_SQL = f"SELECT {SCORE_SQL} AS review_score, count(*) AS review_count FROM book_reviews GROUP BY 1"
 SCORE_RANGE_FILTER_SQL = f"""SELECT item_id, user_id, review_score, review_text FROM (
-  SELECT item_id, user_id, {_SCORE} AS review_score, review_text FROM book_reviews) WHERE review_score BETWEEN 1 AND 5"""
+  SELECT item_id, user_id, {SCORE_SQL} AS review_score, review_text FROM book_reviews) WHERE review_score BETWEEN 1 AND 5"""
 NONEMPTY_TEXT_SQL = (
     "SELECT item_id, user_id, score_raw, review_text FROM book_reviews WHERE review_text IS NOT NULL AND review_text <> ''"
 )
 CLEAN_REVIEW_TEXT_SQL = f"SELECT DISTINCT review_text, {_CLEAN} AS clean_text FROM book_reviews WHERE review_text IS NOT NULL"
 RATING_LABEL_SQL = f"""SELECT score_raw, review_score, {_LABEL} AS rating_sentiment FROM (
-  SELECT DISTINCT score_raw, {_SCORE} AS review_score FROM book_reviews)"""
+  SELECT DISTINCT score_raw, {SCORE_SQL} AS review_score FROM book_reviews)"""
 RATING_LABEL_COUNTS_SQL = f"""SELECT {_LABEL} AS rating_sentiment, count(*) AS review_count FROM (
-  SELECT {_SCORE} AS review_score, {_CLEAN} AS clean_text FROM book_reviews
+  SELECT {SCORE_SQL} AS review_score, {_CLEAN} AS clean_text FROM book_reviews
   WHERE review_text IS NOT NULL AND score_raw IS NOT NULL) WHERE clean_text <> '' GROUP BY 1"""
+LEARN_SENTIMENT_WORDS_SQL = rf"""WITH rated AS (
+  SELECT {SCORE_SQL} AS score, {_CLEAN} AS clean_text FROM book_reviews WHERE review_text IS NOT NULL),
+judged AS (SELECT score = 5 AS good, clean_text FROM rated WHERE clean_text <> '' AND score IN (1, 2, 5)),
+total AS (SELECT count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad FROM judged),
+words AS (SELECT good, unnest(list_distinct(regexp_split_to_array(clean_text, '\s+'))) AS word FROM judged),
+counted AS (
+  SELECT word, count(*) FILTER (good) AS good_reviews, count(*) FILTER (NOT good) AS bad_reviews
+  FROM words WHERE word <> '' GROUP BY word),
+shares AS (
+  SELECT c.*, coalesce(good_reviews / nullif(t.good, 0), 0) AS g, coalesce(bad_reviews / nullif(t.bad, 0), 0) AS b
+  FROM counted c, total t)
+SELECT word, good_reviews, bad_reviews, (g - b) / (g + b) AS value FROM shares"""
 
 # Polarity of each distinct text, written as a join of token positions with the lexicon:
 # the token, the one before and the one before that.
@@ -187,7 +204,7 @@ _POLARITY_LABEL = (
 TEXT_POLARITY_SQL = f"WITH {_POLARITY_CTE} SELECT review_text, polarity FROM polarity"
 LABEL_REVIEW_SENTIMENT_SQL = f"""WITH {_POLARITY_CTE},
 rows AS (
-  SELECT {_SCORE} AS review_score, {_CLEAN} AS clean_text, review_text FROM book_reviews
+  SELECT {SCORE_SQL} AS review_score, {_CLEAN} AS clean_text, review_text FROM book_reviews
   WHERE review_text IS NOT NULL AND score_raw IS NOT NULL)
 SELECT r.review_score, r.clean_text, {_LABEL.replace("review_score", "r.review_score")} AS rating_sentiment,
        p.polarity, {_POLARITY_LABEL.replace("polarity", "p.polarity")} AS polarity_sentiment
@@ -205,7 +222,7 @@ _ROW_HASH = (
 )
 BALANCED_SENTIMENT_SET_SQL = f"""WITH {_POLARITY_CTE},
 eligible AS (
-  SELECT r.*, {_SCORE} AS review_score, {_CLEAN} AS clean_text FROM book_reviews r
+  SELECT r.*, {SCORE_SQL} AS review_score, {_CLEAN} AS clean_text FROM book_reviews r
   WHERE review_text IS NOT NULL AND score_raw IS NOT NULL),
 labelled AS (
   SELECT e.*, p.polarity, {_POLARITY_LABEL.replace("polarity", "p.polarity")} AS sentiment

@@ -37,6 +37,7 @@ CASES = {
     "build_item_titles": (content.build_item_titles, content.BUILD_ITEM_TITLES_SQL),
     "edition_groups": (content.edition_groups, content.EDITION_GROUPS_SQL),
     "match_titles_to_catalog": (content.match_titles_to_catalog, content.MATCH_TITLES_SQL),
+    "summarise_title_reviews": (content.summarise_title_reviews, content.SUMMARISE_TITLE_REVIEWS_SQL),
     "split_in_half": (content.split_in_half, content.SPLIT_IN_HALF_SQL),
     "dropped_catalog_rows": (content.dropped_catalog_rows, content.DROPPED_CATALOG_ROWS_SQL),
     "tokenize_titles": (content.tokenize_titles, content.TOKENIZE_TITLES_SQL),
@@ -54,6 +55,7 @@ CASES = {
     "score_histogram": (sentiment.score_histogram, sentiment.SCORE_HISTOGRAM_SQL),
     "score_range_filter": (sentiment.score_range_filter, sentiment.SCORE_RANGE_FILTER_SQL),
     "nonempty_text": (sentiment.nonempty_text, sentiment.NONEMPTY_TEXT_SQL),
+    "learn_sentiment_words": (sentiment.learn_sentiment_words, sentiment.LEARN_SENTIMENT_WORDS_SQL),
     "clean_review_text": (sentiment.clean_review_text, sentiment.CLEAN_REVIEW_TEXT_SQL),
     "rating_label": (sentiment.rating_label, sentiment.RATING_LABEL_SQL),
     "rating_label_counts": (sentiment.rating_label_counts, sentiment.RATING_LABEL_COUNTS_SQL),
