@@ -102,20 +102,29 @@ def _word_vectors(tokens: str, out: str, size: int, params: FeatureParams) -> Wo
     )
 
 
+def title_stages(buckets: int = TITLE_BUCKETS) -> list[Estimator | Transformer]:
+    """From ``title`` to its TF-IDF vector."""
+    return [title_tokenizer(), stop_words(), title_hashing(buckets), IDF(inputCol="title_tf", outputCol="title_tfidf")]
+
+
+def popularity_stages() -> list[Estimator | Transformer]:
+    """From ``review_count`` to its place between the smallest and the greatest."""
+    return [
+        VectorAssembler(inputCols=["review_count"], outputCol="review_count_vec"),
+        MinMaxScaler(inputCol="review_count_vec", outputCol="popularity_vec"),
+    ]
+
+
 def content_stages(params: FeatureParams = FeatureParams()) -> list[Estimator | Transformer]:
     """The stages from catalog columns to the ``features`` vector, in order."""
     blocks = ["title_tfidf", "author_vector", "category_vector"]
     stages = [
-        title_tokenizer(),
-        stop_words(),
-        title_hashing(params.buckets),
-        IDF(inputCol="title_tf", outputCol="title_tfidf"),
+        *title_stages(params.buckets),
         author_tokenizer(params.strip_markup),
         _word_vectors("author_tokens", "author_vector", params.author_size, params),
         category_tokenizer(),
         _word_vectors("category_tokens", "category_vector", params.category_size, params),
-        VectorAssembler(inputCols=["review_count"], outputCol="review_count_vec"),
-        MinMaxScaler(inputCol="review_count_vec", outputCol="popularity_vec"),
+        *popularity_stages(),
     ]
     if params.weights is None:
         return [*stages, VectorAssembler(inputCols=[*blocks, "popularity_vec"], outputCol="features")]
@@ -139,16 +148,21 @@ def _in_fixed_order(data: DataFrame, tokens: str) -> DataFrame:
     return data.select(tokens).repartition(1).sortWithinPartitions(F.xxhash64(tokens), tokens)
 
 
-def fit_content_features(filled_catalog: DataFrame, params: FeatureParams = FeatureParams()) -> PipelineModel:
-    """Fit the stages one after another on every filled content catalog row (repeats included)."""
+def fit_content_features(
+    filled_catalog: DataFrame, params: FeatureParams = FeatureParams(), stages: list[Estimator | Transformer] | None = None
+) -> PipelineModel:
+    """Fit the stages one after another on every filled content catalog row (repeats included).
+
+    All of :func:`content_stages` by default; ``stages`` names fewer where only some columns are wanted.
+    """
     catalog = filled_catalog.select(
         "title", "authors", "categories", F.col("review_count").cast("double").alias("review_count")
     )
-    # Four stages are fitted, each with its own pass over the catalog; keep it cached meanwhile.
+    # Up to four stages are fitted, each with its own pass over the catalog; keep it cached meanwhile.
     data = catalog = catalog.persist()
     fitted = []
     try:
-        for stage in content_stages(params):
+        for stage in stages or content_stages(params):
             if isinstance(stage, Estimator):
                 ordered = isinstance(stage, Word2Vec) and params.num_partitions == 1
                 stage = stage.fit(_in_fixed_order(data, stage.getInputCol()) if ordered else data)

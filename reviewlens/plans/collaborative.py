@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.context import dataset_root, ensure_checkpoint_dir, input_stamp, run_folder
-from reviewlens.operators import catalog, collaborative, fold_in, indexing, interactions, list_metrics, neighbors, sampling
+from reviewlens.operators import catalog, collaborative, fold_in, indexing, interactions, list_metrics, model_choice, neighbors, sampling
 from reviewlens.sources.sinks import write_batches, write_parquet
 from reviewlens.sources.tables import read_table
 
 SERVED_USERS = 100
 EVALUATION_USERS = 1000
+FOLDS = 3
 
 
 def _reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,14 +100,19 @@ def served_bundle(spark: SparkSession, tables_dir: str, retrain: bool = False) -
     if not retrain and path is not None:
         return collaborative.load_bundle(spark, path)
     path = run_folder(spark, tables_dir, _model_folder(spark, tables_dir, "als_served"))
-    training, users, items = collaborative.build_training_set(_interactions(spark, tables_dir), SERVED_USERS)
+    return train_served(_reviews(spark, tables_dir), path)
+
+
+def train_served(reviews: DataFrame, path: str) -> collaborative.Bundle:
+    """Train the served model on a review log and save it at ``path``."""
+    training, users, items = collaborative.build_training_set(interactions.build_interactions(reviews), SERVED_USERS)
     training = training.persist()
     params = collaborative.AlsParams()
     model = collaborative.train_als(training, params)
     bundle = collaborative.Bundle(model=model, user_index=users, item_index=items, params=params)
     collaborative.save_bundle(bundle, path)
     training.unpersist()
-    return collaborative.load_bundle(spark, path)
+    return collaborative.load_bundle(reviews.sparkSession, path)
 
 
 def train_als_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,14 +121,14 @@ def train_als_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collaborative.factors_table(bundle.model, bundle.user_index, bundle.item_index)
 
 
-def recommended_titles(spark: SparkSession, tables_dir: str, recs: DataFrame) -> DataFrame:
+def recommended_titles(reviews: DataFrame, recs: DataFrame) -> DataFrame:
     """``item_id, title`` of the items in ``recs`` alone.
 
     The served model lists ten items for each of its ``SERVED_USERS`` users, so the
     item ids are few enough to send to every task that reads the review log.
     """
     items = recs.select("item_id").distinct()
-    return catalog.item_titles(_reviews(spark, tables_dir).join(F.broadcast(items), "item_id", "left_semi"))
+    return catalog.item_titles(reviews.join(F.broadcast(items), "item_id", "left_semi"))
 
 
 def top_reader_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +141,7 @@ def top_reader_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     users = bundle.user_index.select(F.col("idx").alias("user_index"), F.col("label").alias("user_id"))
     ensure_checkpoint_dir(spark)
     recs = collaborative.recommend(bundle.model, users, bundle.item_index, k=10).checkpoint()
-    titles = recommended_titles(spark, tables_dir, recs)
+    titles = recommended_titles(_reviews(spark, tables_dir), recs)
     result = (
         recs.join(users, "user_index")
         .join(titles, "item_id", "left")
@@ -188,6 +194,18 @@ def evaluation_path(spark: SparkSession, tables_dir: str) -> str | None:
     return collaborative.newest_bundle(spark, f"{dataset_root(spark, tables_dir)}/{_model_folder(spark, tables_dir, 'als_evaluation')}")
 
 
+def _indexed_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All interactions, split 80/20, with user and item indexes; and the two dictionaries."""
+    ensure_checkpoint_dir(spark)
+    inter = _interactions(spark, tables_dir).checkpoint()
+    indexes = indexing.fit_id_indexes(inter, ["user_id", "item_id"])
+    users, items = indexes["user_id"], indexes["item_id"]
+    split = sampling.train_test_split(inter, ["user_id", "item_id"], train=0.8, seed=42)
+    split = indexing.encode_ids(split, "user_id", users, "user_index", on_unknown="error")
+    split = indexing.encode_ids(split, "item_id", items, "item_index", on_unknown="error").checkpoint()
+    return split, users, items
+
+
 def _evaluation(spark: SparkSession, tables_dir: str):
     """The evaluation bundle: all users and items indexed, fitted on the 80% train part.
 
@@ -197,13 +215,7 @@ def _evaluation(spark: SparkSession, tables_dir: str):
     path = evaluation_path(spark, tables_dir)
     if path is None:
         path = run_folder(spark, tables_dir, _model_folder(spark, tables_dir, "als_evaluation"))
-        ensure_checkpoint_dir(spark)
-        inter = _interactions(spark, tables_dir).checkpoint()
-        indexes = indexing.fit_id_indexes(inter, ["user_id", "item_id"])
-        users, items = indexes["user_id"], indexes["item_id"]
-        split = sampling.train_test_split(inter, ["user_id", "item_id"], train=0.8, seed=42)
-        split = indexing.encode_ids(split, "user_id", users, "user_index", on_unknown="error")
-        split = indexing.encode_ids(split, "item_id", items, "item_index", on_unknown="error").checkpoint()
+        split, users, items = _indexed_split(spark, tables_dir)
         params = collaborative.AlsParams()
         model = collaborative.train_als(split.where(F.col("part") == "train"), params)
         bundle = collaborative.Bundle(model=model, user_index=users, item_index=items, params=params)
@@ -256,6 +268,15 @@ def recommend_top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chosen.select("user_index", "user_id").join(recs, "user_index").select("user_id", "rank", "item_id", "score")
 
 
+def choose_model_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated error of four settings on the train part alone, the best one marked."""
+    split, _, _ = _indexed_split(spark, tables_dir)
+    train = split.where(F.col("part") == "train").drop("part")
+    folds = sampling.assign_batches(train, ["user_id", "item_id"], n=FOLDS, seed=42).withColumnRenamed("batch", "fold")
+    settings = [collaborative.AlsParams(rank=rank, reg=reg) for rank in (10, 20) for reg in (0.1, 0.3)]
+    return model_choice.cross_validate(folds, settings)
+
+
 def evaluate_top_lists(spark: SparkSession, tables_dir: str, k: int = 10, liked_above: float = 4) -> DataFrame:
     """Per user, how many liked hold-out items the model's list has, beside a list of popular items.
 

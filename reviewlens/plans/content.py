@@ -197,8 +197,9 @@ def hashed_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of every used (title, bucket), IDF fitted on all catalog rows."""
-    titles = filled_catalog(spark, tables_dir).dropDuplicates(["title"])
-    weighted = features.transform(content_model(spark, tables_dir), titles)
+    filled = filled_catalog(spark, tables_dir)
+    model = features.fit_content_features(filled, stages=features.title_stages())
+    weighted = features.transform(model, filled.dropDuplicates(["title"]))
     return features.sparse_entries(weighted, "title_tf", ["title"], "weight", value_col="title_tfidf")
 
 
@@ -228,7 +229,8 @@ def embed_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scale_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review count min-max scaled to [0, 1] per content catalog row."""
-    out = features.transform(content_model(spark, tables_dir), filled_catalog(spark, tables_dir))
+    filled = filled_catalog(spark, tables_dir)
+    out = features.transform(features.fit_content_features(filled, stages=features.popularity_stages()), filled)
     return out.select(
         "title",
         F.col("review_count").cast("bigint").alias("review_count"),

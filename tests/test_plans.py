@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from reviewlens.operators import catalog, interactions
+from reviewlens.operators import catalog, features, interactions
 from reviewlens.operators.collaborative import build_training_set
-from reviewlens.plans import collaborative
+from reviewlens.plans import collaborative, content
 from reviewlens.sources.tables import read_table
 
 
@@ -39,7 +39,17 @@ def test_training_aggregates_the_review_log_once(spark, data_root):
 
 def test_only_recommended_items_are_titled(spark, data_root):
     tables = f"{data_root}/sf0.001"
-    some = read_table(spark, tables, "book_reviews").select("item_id").distinct().orderBy("item_id").limit(5)
-    titled = collaborative.recommended_titles(spark, tables, some)
+    reviews = read_table(spark, tables, "book_reviews")
+    some = reviews.select("item_id").distinct().orderBy("item_id").limit(5)
+    titled = collaborative.recommended_titles(reviews, some)
     assert {r.item_id for r in titled.collect()} == {r.item_id for r in some.collect()}
     assert "BroadcastHashJoin" in _plan(titled)
+
+
+def test_single_features_fit_no_word_vectors(spark, data_root, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("word vectors are not needed here")
+
+    monkeypatch.setattr(features, "_word_vectors", refuse)
+    for job in (content.tf_idf, content.scale_popularity):
+        assert job(spark, f"{data_root}/sf0.001").count() > 0
