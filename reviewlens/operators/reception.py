@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.context import ensure_checkpoint_dir
 from reviewlens.functions.scores import parse_score, rating_label
 
 # Helpful votes of all votes, such as '7/10'.
@@ -53,8 +54,12 @@ def sentiment_words(rated: DataFrame) -> DataFrame:
     """
     good, bad = (F.count_if(F.col("rating_sentiment") == name) for name in ("good", "bad"))
     judged = rated.where(F.col("rating_sentiment").isin("good", "bad"))
-    total = judged.agg(good.alias("good"), bad.alias("bad")).first()
-    words = judged.select("rating_sentiment", F.explode(F.array_distinct(F.split("clean_text", r"\s+"))).alias("word"))
-    counted = words.where(F.col("word") != "").groupBy("word").agg(good.alias("good_reviews"), bad.alias("bad_reviews"))
-    g, b = F.col("good_reviews") / F.lit(max(total.good, 1)), F.col("bad_reviews") / F.lit(max(total.bad, 1))
-    return counted.withColumn("value", (g - b) / (g + b))
+    # Each review also counts under a NULL word, which gives the totals without cleaning texts twice.
+    words = F.array_append(F.array_distinct(F.split("clean_text", r"\s+")), F.lit(None))
+    ensure_checkpoint_dir(rated.sparkSession)
+    exploded = judged.select("rating_sentiment", F.explode(words).alias("word"))
+    counted = exploded.groupBy("word").agg(good.alias("good_reviews"), bad.alias("bad_reviews")).checkpoint()
+    total = counted.where(F.col("word").isNull()).first()
+    all_good, all_bad = (total.good_reviews, total.bad_reviews) if total else (0, 0)
+    g, b = F.col("good_reviews") / F.lit(max(all_good, 1)), F.col("bad_reviews") / F.lit(max(all_bad, 1))
+    return counted.where(F.col("word") != "").withColumn("value", (g - b) / (g + b))
