@@ -1,10 +1,11 @@
 """Approximate cosine neighbours with inverted lists (IVF).
 
-Exact all-pairs search costs n^2 dot products. Here MLlib k-means clusters
-the unit vectors into about sqrt(n) lists; every vector is stored in its
+Exact all-pairs search costs n^2 dot products. Here MLlib k-means clusters a
+bounded sample of the unit vectors; every vector is stored in its
 nearest list, and every query probes its ``probes`` nearest lists. The blocked
 exact search of ``neighbors.top_k`` then scores a query only against the
-members of the probed lists, so the work is roughly n * probes / lists * n.
+members of the probed lists, so the work is roughly n * probes / lists * n. A query
+carries the numbers of its lists and is stored once, however many it probes.
 Returned similarities are exact cosines of the returned pairs; only recall is
 approximate.
 
@@ -17,9 +18,10 @@ exactly like the rest.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -29,7 +31,10 @@ from pyspark.sql import types as T
 from reviewlens.operators import neighbors
 
 FILLER_ROUTE = -1
-MAX_LISTS = 65_536
+#: Beyond this many lists, a block of candidates holds too few members of each to compare at once.
+MAX_LISTS = 256
+#: Vectors that the list centres are fitted on, about; all of them are stored and searched.
+SAMPLE_VECTORS = 65_536
 # Share of lists each query probes by default. On the weakly clustered test
 # embeddings (2,000 vectors, 45 lists) 30 probes gave a recall of 0.99, 20
 # probes 0.92 and 15 probes 0.85; clustered real embeddings need a smaller share.
@@ -38,14 +43,17 @@ PROBE_SHARE = 0.5
 SPILL = 1
 
 
-def _unit(vec: str) -> tuple:
-    """(is_valid, unit vector) columns for an array<double> column."""
-    arr = F.col(vec).cast(T.ArrayType(T.DoubleType()))
-    bad = F.exists(arr, lambda x: x.isNull() | F.isnan(x))
-    norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x * x))
-    valid = arr.isNotNull() & (F.size(arr) > 0) & ~F.coalesce(bad, F.lit(True)) & (norm > 0)
-    unit = F.transform(arr, lambda x: x / norm)
-    return valid, unit
+def _unit_vectors(base: DataFrame, vec_col: str) -> DataFrame:
+    """``width, unit`` for every vector that has a direction."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, sizes = neighbors.vector_matrix(batch.column(0))
+            norms = np.sqrt((matrix * matrix).sum(axis=1))
+            units = [row[:size] / norm for row, size, norm in zip(matrix, sizes, norms) if norm > 0]
+            yield pa.RecordBatch.from_arrays([pa.array(sizes[norms > 0]), pa.array(units, pa.list_(pa.float64()))], ["width", "unit"])
+
+    return base.select(vec_col).mapInArrow(run, "width long, unit array<double>")
 
 
 def approx_top_k(
@@ -65,45 +73,29 @@ def approx_top_k(
     Each stored vector sits in its ``spill`` nearest lists and each query
     probes its ``probes`` nearest lists.
     """
-    valid, unit = _unit(vec_col)
-    base = vectors.select(id_col, vec_col, valid.alias("_ivf_ok"), unit.alias("_ivf_unit"))
-    dims = base.where("_ivf_ok").groupBy(F.size("_ivf_unit").alias("d")).count().orderBy(F.desc("count")).first()
-    n_valid = dims["count"] if dims else 0
+    base = vectors.select(id_col, F.col(vec_col).cast("array<double>").alias(vec_col))
+    units = _unit_vectors(base, vec_col)
+    dims = units.groupBy("width").count().orderBy(F.desc("count"), "width").first()
+    n_valid, width = (dims["count"], dims["width"]) if dims else (0, 0)
     if lists is None:
         lists = max(1, min(MAX_LISTS, int(round(math.sqrt(n_valid)))))
     if probes is None:
         probes = max(1, min(lists, int(math.ceil(PROBE_SHARE * lists))))
-    fillers = base.select(id_col, vec_col).orderBy(F.col(id_col).asc()).limit(k).withColumn("_ivf_route", F.lit(FILLER_ROUTE))
-    if n_valid == 0:
-        candidates = fillers
-        probed = vectors.select(F.col(id_col).alias("seed_id"), F.col(vec_col).alias("_ivf_qv")).withColumn(
-            "_ivf_route", F.lit(FILLER_ROUTE)
-        )
-    else:
-        width = dims["d"]
-        train = base.where(F.col("_ivf_ok") & (F.size("_ivf_unit") == width)).select(
-            id_col, vec_col, array_to_vector("_ivf_unit").alias("features")
-        )
-        model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features", predictionCol="_ivf_route").fit(train)
-        centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-        stored = base.where(F.col("_ivf_ok") & (F.size("_ivf_unit") == width))
-        members = _probe(stored, id_col, vec_col, centres, min(spill, lists), width, with_filler=False).select(
-            F.col("seed_id").alias(id_col), F.col("_ivf_qv").alias(vec_col), "_ivf_route"
-        )
-        # Vectors of another width are compared exactly, each width in a list of its own.
-        own_list = (-1 - F.size("_ivf_unit")).cast("long").alias("_ivf_route")
-        others = base.where(F.col("_ivf_ok") & (F.size("_ivf_unit") != width))
-        candidates = members.unionByName(fillers.select(id_col, vec_col, F.col("_ivf_route").cast("long").alias("_ivf_route")))
-        candidates = candidates.unionByName(others.select(id_col, F.col(vec_col).cast("array<double>").alias(vec_col), own_list))
-        probed = _probe(base, id_col, vec_col, centres, probes, width).unionByName(
-            others.select(F.col(id_col).alias("seed_id"), F.col(vec_col).cast("array<double>").alias("_ivf_qv"), own_list)
-        )
+    centres = np.zeros((0, width))
+    if n_valid:
+        picked = F.pmod(F.xxhash64("unit"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE_VECTORS / n_valid)
+        train = units.where((F.col("width") == width) & picked).select(array_to_vector("unit").alias("features"))
+        model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features").fit(train)
+        centres = np.array(model.clusterCenters())
+    routed = _routes(base, id_col, vec_col, centres, max(probes, spill))
+    fillers = base.orderBy(F.col(id_col).asc()).limit(k).withColumn("_ivf_route", F.lit(FILLER_ROUTE).cast("long"))
+    members = routed.select(id_col, vec_col, F.explode(F.slice("_ivf_route", 2, spill)).alias("_ivf_route"))
     ranked = neighbors.top_k(
-        probed,
-        candidates,
+        routed.select(F.col(id_col).alias("seed_id"), vec_col, F.slice("_ivf_route", 1, probes + 1).alias("_ivf_route")),
+        members.unionByName(fillers),
         k=k,
         query_keys=["seed_id"],
-        query_vec="_ivf_qv",
+        query_vec=vec_col,
         group=id_col,
         cand_vec=vec_col,
         metric="cosine",
@@ -113,40 +105,25 @@ def approx_top_k(
     return ranked.select("seed_id", "rank", id_col, F.col("score").alias("similarity"))
 
 
-def _probe(
-    base: DataFrame, id_col: str, vec_col: str, centres: np.ndarray, probes: int, width: int, with_filler: bool = True
-) -> DataFrame:
-    """One row per (vector, nearest list), plus the filler list for every vector when ``with_filler``.
+def _routes(base: DataFrame, id_col: str, vec_col: str, centres: np.ndarray, nearest: int) -> DataFrame:
+    """``base`` with ``_ivf_route``: the filler list, then each vector's ``nearest`` lists, the closest first.
 
-    The list centres (at most ``MAX_LISTS`` of them) travel with the function.
+    Vectors of another width than the centres are compared exactly, each width in a list
+    of its own. The centres (at most ``MAX_LISTS`` by default) travel with the function.
     """
-    schema = T.StructType(
-        [
-            T.StructField("seed_id", base.schema[id_col].dataType),
-            T.StructField("_ivf_qv", T.ArrayType(T.DoubleType())),
-            T.StructField("_ivf_route", T.LongType()),
-        ]
-    )
-
-    centre_norms = (centres * centres).sum(axis=1)
-
-    def nearest_lists(batches):
-        for pdf in batches:
-            ids, vecs, routes = [], [], []
-            for rid, vec, ok, unit in zip(pdf[id_col], pdf[vec_col], pdf["_ivf_ok"], pdf["_ivf_unit"]):
-                vec_list = None if vec is None else [float(x) if x is not None else None for x in vec]
-                if with_filler:
-                    ids.append(rid)
-                    vecs.append(vec_list)
-                    routes.append(FILLER_ROUTE)
-                if ok and unit is not None and len(unit) == width:
-                    # Nearest lists by Euclidean distance to the centres, as k-means assigns them.
-                    dist = centre_norms - 2.0 * (centres @ np.asarray(unit, dtype=np.float64))
-                    top = np.argsort(dist, kind="stable")[:probes]
-                    for r in top:
-                        ids.append(rid)
-                        vecs.append(vec_list)
-                        routes.append(int(r))
-            yield pd.DataFrame({"seed_id": ids, "_ivf_qv": vecs, "_ivf_route": routes})
-
-    return base.mapInPandas(nearest_lists, schema)
+    half_norms = (centres * centres).sum(axis=1) / 2
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, sizes = neighbors.vector_matrix(batch.column(vec_col))
+            norms = np.sqrt((matrix * matrix).sum(axis=1))
+            routes = [[FILLER_ROUTE, *([-1 - size] if norm > 0 else [])] for size, norm in zip(sizes.tolist(), norms)]
+            own = np.flatnonzero((sizes == centres.shape[1]) & (norms > 0))
+            if len(own):
+                # Nearest lists by Euclidean distance to the centres, as k-means assigns them.
+                distance = half_norms - matrix[own, : centres.shape[1]] / norms[own, None] @ centres.T
+                for i, order in zip(own.tolist(), np.argsort(distance, axis=1, kind="stable")[:, :nearest].tolist()):
+                    routes[i] = [FILLER_ROUTE, *order]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(routes, pa.list_(pa.int64()))], [*batch.schema.names, "_ivf_route"])
+
+    return base.mapInArrow(run, T.StructType([*base.schema.fields]).add("_ivf_route", T.ArrayType(T.LongType())))
