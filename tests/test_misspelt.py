@@ -49,3 +49,10 @@ def test_no_catalog_and_no_search(spark):
     search = spark.createDataFrame([("dune",), (None,)], "typed_title string")
     assert _rows(misspelt.match_misspelt(search, none)) == {"dune": (None, None)}
     assert misspelt.match_misspelt(none.withColumnRenamed("title", "typed_title"), none).count() == 0
+
+
+def test_titles_with_common_words_do_not_meet(spark):
+    # Made-up titles: all share their first and last third, none is within two edits of another.
+    titles = spark.createDataFrame([(f"the secret of {chr(97 + i) * 6} in the harbor",) for i in range(26)], "title string")
+    forms = misspelt.shortened(titles, "title", 2)
+    assert forms.groupBy("key").count().where("count > 1").isEmpty()
