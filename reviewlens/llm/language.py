@@ -176,8 +176,8 @@ def learned_blocks(labelled: DataFrame, least_share: float = 0.001) -> list[int]
     return [r.block for r in counts if r.n >= least_share * sum(r.n for r in counts)]
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text can be in one of the learned languages.
+def keep_identified(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages``, by default in any learned one.
 
     Texts without letters go, and so do those with most of their letters in alphabets
     that no learned language uses. Where no language could be learned, every text with a
@@ -186,11 +186,14 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     model, known = language_model_of(docs), np.zeros(0x110000 >> 7, bool)
     known[learned_blocks(_fold(docs).where("not held_out")) or slice(None)] = True
 
+    def wanted(language: str) -> bool:
+        return language != UNKNOWN if languages is None else language in languages
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "text", SLICE_BYTES):
             blocks = [letter_blocks(t) for t in texts]
             fits = [len(b) > 0 and 2 * np.count_nonzero(known[b]) >= len(b) for b in blocks]
-            fits = [f and (not model.families or model.predict(t)[0] != UNKNOWN) for f, t in zip(fits, texts)]
+            fits = [f and (not model.families or wanted(model.predict(t)[0])) for f, t in zip(fits, texts)]
             yield rows.filter(pa.array(fits, pa.bool_()))
 
     kept = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))
