@@ -186,7 +186,7 @@ def test_trees_block_hosts_like_the_labelled_ones(spark):
 
 
 def test_remembered_words_have_the_ids_of_whole_texts(monkeypatch):
-    monkeypatch.setattr(packing, "CACHED_WORDS", 4)
+    monkeypatch.setattr(packing, "MEMORY_BYTES", 4)
     words = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     # Made up for the test: capitals, closing marks, contractions and combining marks.
     texts = ["J̌ H̱ DON'T we'LL word's, it'. a'.'s", "x=. é. a». c!? d-- don't, $$$ 3.", "", "Word, word word. WORD", "d-- c!? É ΣΣ"]
