@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from multiprocessing.pool import ThreadPool
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,9 @@ def cross_validate(ratings: DataFrame, settings: list[AlsParams], at_once: int =
         found = pool.map(inheritable_thread_target(spark)(errors), runs)
     ratings.unpersist()
     found += [(params.rank, params.reg, 0, 0.0) for params in settings]
-    per_fold = spark.createDataFrame(found, "factors int, regularization double, rows bigint, squares double")
+    # A few rows, handed over as Arrow data: no executor has to start Python for them.
+    columns = {"factors": pa.int32(), "regularization": pa.float64(), "rows": pa.int64(), "squares": pa.float64()}
+    per_fold = spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(zip(*found), columns.values())], list(columns)))
     total = per_fold.groupBy("factors", "regularization").agg(F.sum("rows").alias("scored_rows"), F.sum("squares").alias("squares"))
     # One row per setting: a window over all of them is small.
     best = Window.orderBy(F.col("rmse").asc_nulls_last(), "factors", F.desc("regularization"))

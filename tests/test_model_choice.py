@@ -56,3 +56,9 @@ def test_only_the_train_part_is_used(spark, data_root):
     scored = sum(bool(seen["user", r.user_id] - {r.batch}) and bool(seen["item", r.item_id] - {r.batch}) for r in rows)
     # A batch number counts as seen elsewhere only through another row.
     assert {r.scored_rows for r in found} == {scored}
+
+
+def test_executors_need_no_python_for_the_errors(spark):
+    rows = spark.createDataFrame([(0, 0, 3.0, 1)], RATINGS)
+    found = cross_validate(rows, [AlsParams()])
+    assert "LogicalRDD" not in found._jdf.queryExecution().analyzed().toString()
