@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from reviewlens.functions.scores import parse_score, polarity_label, rating_label
-from reviewlens.functions.text import clean_text
+from reviewlens.functions.text import clean_text, has_clean_text
 
 MAX_LEXICON_WORDS = 100_000
 
@@ -86,14 +86,15 @@ def rated_reviews(reviews: DataFrame, score_range: tuple[int, int] | None = None
     range. ``keep`` lists source columns to carry along.
     """
     keep = keep or []
+    # Rows are chosen by their source columns, so that only those that stay are cleaned, and once.
     base = reviews.where(F.col("review_text").isNotNull() & F.col("score_raw").isNotNull())
-    cleaned = base.select(
+    if score_range is not None:
+        base = base.where(parse_score("score_raw").between(score_range[0], score_range[1]))
+    cleaned = base.where(has_clean_text("review_text")).select(
         *keep,
         parse_score("score_raw").alias("review_score"),
         clean_text("review_text").alias("clean_text"),
-    ).where(F.col("clean_text") != "")
-    if score_range is not None:
-        cleaned = cleaned.where(F.col("review_score").between(score_range[0], score_range[1]))
+    )
     return cleaned.select(*keep, "review_score", "clean_text", rating_label("review_score").alias("rating_sentiment"))
 
 

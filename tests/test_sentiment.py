@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from reviewlens.functions.scores import parse_score, rating_label
-from reviewlens.functions.text import clean_text
-from reviewlens.operators.sentiment import label_reviews, with_polarity
+from reviewlens.functions.text import clean_text, has_clean_text
+from reviewlens.operators.sentiment import label_reviews, rated_reviews, with_polarity
 
 
 def test_polarity_rule_examples(spark):
@@ -52,3 +52,15 @@ def test_numbers_beyond_a_double_are_no_scores(spark):
 
     rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",), (" 4.5 ",)], "s string")
     assert [r[0] for r in rows.select(parse_decimal("s")).collect()] == [None, None, 1000.0, 4.5]
+
+
+def test_texts_without_clean_text_are_known_by_their_raw_text(spark):
+    texts = ["", " ", "  ", "! !", "?!", "\n", " \t", "é", "\u212a", "\u0130", "A", "é9", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert df.where(has_clean_text("t") != (clean_text("t") != "")).isEmpty()
+    assert [r[0] for r in df.select(has_clean_text("t")).collect()].count(True) == 7
+
+
+def test_a_text_is_cleaned_once(spark, data_root):
+    cleanings = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(lower(trim(review_text")
+    assert cleanings(rated_reviews(spark.read.parquet(f"{data_root}/sf0.001/book_reviews.parquet"), (1, 5))) == 1
