@@ -35,14 +35,22 @@ def fit_sentiment_model(labelled: DataFrame, buckets: int = WORD_BUCKETS, reg: f
         (F.array_position(F.lit(LABELS), F.col("rating_sentiment")) - 1).cast("double").alias("label"),
         weights[F.col("rating_sentiment")].alias("weight"),
     )
-    stages = [
-        RegexTokenizer(inputCol="clean_text", outputCol="words", pattern=r"\s+"),
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets, binary=True),
-        IDF(inputCol="counts", outputCol="weighed"),
-        LogisticRegression(featuresCol="weighed", labelCol="label", weightCol="weight", predictionCol="label_index", family="multinomial", regParam=reg, maxIter=max_iter),
-        IndexToString(inputCol="label_index", outputCol="predicted", labels=LABELS),
-    ]
-    return Pipeline(stages=stages).fit(rows)
+    # Cleaned texts are in lower case already.
+    words = RegexTokenizer(inputCol="clean_text", outputCol="words", pattern=r"\s+", toLowercase=False)
+    counting = PipelineModel([words, HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets, binary=True)])
+    learning = Pipeline(
+        stages=[
+            IDF(inputCol="counts", outputCol="weighed"),
+            LogisticRegression(featuresCol="weighed", labelCol="label", weightCol="weight", predictionCol="label_index", family="multinomial", regParam=reg, maxIter=max_iter),
+            IndexToString(inputCol="label_index", outputCol="predicted", labels=LABELS),
+        ]
+    )
+    # Fitting passes over the rows several times; their words are split and hashed once.
+    counted = counting.transform(rows).select("counts", "label", "weight").persist()
+    try:
+        return PipelineModel([*counting.stages, *learning.fit(counted).stages])
+    finally:
+        counted.unpersist()
 
 
 def predict_sentiment(model: PipelineModel | None, texts: DataFrame) -> DataFrame:

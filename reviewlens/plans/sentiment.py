@@ -73,11 +73,14 @@ def balanced_sentiment_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scored review with the sentiment that a model learned from other texts gives it.
 
-    The model is saved beside a report of the test rows by actual and predicted label.
+    The model is saved beside a report of the test rows by actual and predicted label. Texts
+    are cleaned once, into a stored table that every pass of the training reads.
     """
     path = run_folder(spark, tables_dir, "models/sentiment")
     rated = sentiment.rated_reviews(_reviews(spark, tables_dir), (1, 5)).select("clean_text", "rating_sentiment")
-    parted = sentiment_model.split_by_text(rated)
+    cleaned = sentiment_model.split_by_text(rated)
+    write_parquet(cleaned, f"{path}/reviews")
+    parted = spark.read.schema(cleaned.schema).parquet(f"{path}/reviews")
     model = sentiment_model.fit_sentiment_model(parted.where("part = 'train'"))
     if model is not None:
         model.write().save(f"{path}/model")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from reviewlens.functions.scores import parse_score, rating_label
 from reviewlens.functions.text import clean_text, has_clean_text
 from reviewlens.operators.sentiment import label_reviews, rated_reviews, with_polarity
+from reviewlens.plans.sentiment import train_sentiment_model
 
 
 def test_polarity_rule_examples(spark):
@@ -64,3 +65,4 @@ def test_texts_without_clean_text_are_known_by_their_raw_text(spark):
 def test_a_text_is_cleaned_once(spark, data_root):
     cleanings = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(lower(trim(review_text")
     assert cleanings(rated_reviews(spark.read.parquet(f"{data_root}/sf0.001/book_reviews.parquet"), (1, 5))) == 1
+    assert cleanings(train_sentiment_model(spark, f"{data_root}/sf0.001")) == 0
