@@ -29,3 +29,14 @@ def test_equal_ratings_give_equal_factors(spark):
     # One item with factors (0, 1, 0.5) and rating 5: x = 5 v / (v'v + 0.1).
     assert np.allclose(found["c"].features, [0, 5 / 1.35, 2.5 / 1.35])
     assert fold_in.fold_in(table.limit(0), items, 0.1).count() == 0
+
+
+def test_readers_with_nearly_equal_items_settle_in_few_sweeps(monkeypatch):
+    """Item factors that hardly differ make the descent alone slow."""
+    monkeypatch.setattr(fold_in, "MAX_SWEEPS", 1000)
+    rng = np.random.default_rng(3)
+    v, ratings = 1 + rng.random((50, 8, 10)) / 4, rng.integers(1, 6, (50, 8)).astype(float)
+    gram, target = np.einsum("uij,uik->ujk", v, v) + 0.1 * np.eye(10), np.einsum("uij,ui->uj", v, ratings)
+    x = fold_in.nonnegative_ridge(gram, target)
+    slope = target - np.einsum("ujk,uk->uj", gram, x)
+    assert (x >= 0).all() and np.abs(slope[x > 0]).max() < 1e-7 and slope[x == 0].max(initial=0) < 1e-7
