@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reviewlens.sources.sinks import read_csv_quoted, write_csv_quoted, write_csv_single
+from reviewlens.sources.sinks import CSV_QUOTED, read_csv_quoted, write_csv_quoted, write_csv_single
 
 ROWS = [
     ("a", " leading and trailing ", 'say "hi"'),
@@ -30,3 +30,20 @@ def test_single_csv_is_one_file(spark, scratch_dir):
     assert len(glob.glob(scratch_dir + "/one/*.csv")) == 1
     with open(glob.glob(scratch_dir + "/one/*.csv")[0], encoding="utf-8") as fh:
         assert fh.readline().strip() == '"k","x","y"'
+
+
+def test_single_csv_is_written_by_many_tasks(spark, scratch_dir):
+    """The file has the bytes that Spark's own writer gives, in any order, and no task takes all rows."""
+    import glob
+
+    df = spark.createDataFrame([(f"{k}{i}", x, y) for i in range(50) for k, x, y in ROWS], 'k string, `the "x"` string, y string').repartition(7)
+    spark.sparkContext.setJobGroup("single csv", "export")
+    write_csv_single(df, scratch_dir + "/parts")
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("single csv")))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == 7
+    df.coalesce(1).write.options(**CSV_QUOTED).csv(scratch_dir + "/plain")
+    one, plain = (open(glob.glob(f"{scratch_dir}/{name}/*.csv")[0], "rb").read() for name in ("parts", "plain"))
+    assert sorted(one.split(b"\n")) == sorted(plain.split(b"\n")) and one.split(b"\n")[0] == plain.split(b"\n")[0]
+    write_csv_single(df.limit(0), scratch_dir + "/empty")
+    assert open(glob.glob(scratch_dir + "/empty/*.csv")[0], "rb").read() == plain.split(b"\n")[0] + b"\n"
