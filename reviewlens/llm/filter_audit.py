Filter audit: one row stands for all that fail the same filters

Symptom: shuffled data grew faster than the documents, by a power of 1.23, and most of it came from the joins that find what each filter removes.
Evidence: every failing row was copied for each set of earlier filters before both joins; over 0.51 GB they read 3.2 million rows each, and as the tables outgrew a broadcast both sides were shuffled.
Fix: rows of a source that fail the same filters and have equal labels are first merged into one with their number; the anti and semi joins then run on those few rows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 250 -> 224 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 169 MB; at 6 GB of input CPU 1010 -> 635 s, shuffle 6.36 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.18 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 275 -> 208 MB; with hot keys, at 0.6 GB of input CPU 226 -> 202 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 169 MB.

@@ -5,7 +5,9 @@ before a filter matters only as a set, so ``n`` filters have ``2 ** (n - 1)`` di
 prefixes each, not one for every order. For each of them, a left-anti join of the
 filter's ids with those that the prefix has removed gives its removals, and a left-semi
 join gives the rows that it would only have removed again. Both join on prefix and row,
-so that no key is hot, and only rows that fail some filter take part.
+so that no key is hot, and only rows that fail some filter take part. Rows that fail the
+same filters share their fate in every order, so one of them stands for all in the joins,
+which thus do not grow with the number of rows.
 """
 
 from __future__ import annotations
@@ -79,6 +81,19 @@ def failing_ids(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema("row string, part string, good boolean, toxic boolean, filter string").parquet(folder)
 
 
+def one_for_all(failing: DataFrame) -> DataFrame:
+    """``row, part, good, toxic, fails, n``: one row for all ``n`` of a part, with equal labels, that fail the same filters.
+
+    ``failing`` has a row (``row, part, good, toxic, bit``) for each filter that a row
+    fails; ``fails`` has the bits of all of them.
+    """
+    labelled = ["part", "good", "toxic"]
+    rows = failing.groupBy("row", *labelled).agg(F.bit_or("bit").alias("fails"), F.count("*").alias("entries"))
+    # Exactly repeated rows share a key, and each has an entry for every filter that it fails.
+    copies = F.expr("entries div bit_count(fails)")
+    return rows.groupBy(*labelled, "fails").agg(F.min("row").alias("row"), F.sum(copies).alias("n"))
+
+
 def interactions(failing: DataFrame, sizes: DataFrame, filters: str) -> DataFrame:
     """What every filter does at every step of every order, for each part.
 
@@ -88,18 +103,23 @@ def interactions(failing: DataFrame, sizes: DataFrame, filters: str) -> DataFram
     shapley``, with zeros where nothing happens. An empty table has no parts and no rows.
     """
     bit = {name: 1 << i for i, name in enumerate(filters)}
-    prefixes = F.explode(F.array(*[F.lit(p) for p in range(1 << len(filters))]))
+    each = lambda values: F.explode(F.array(*map(F.lit, values)))
     of = lambda name: F.element_at(F.create_map(*[F.lit(v) for pair in bit.items() for v in pair]), name)
-    tried = failing.withColumn("prefix", prefixes).withColumn("bit", of(F.col("filter")))
+    # A few rows, stored because both joins read them twice.
+    few = one_for_all(failing.withColumn("bit", of(F.col("filter")))).checkpoint()
+    listed = few.withColumn("filter", each(filters)).withColumn("bit", of(F.col("filter")))
+    tried = listed.where(F.col("bit").bitwiseAND(F.col("fails")) != 0).withColumn("prefix", each(range(1 << len(filters))))
     stands_in = F.col("bit").bitwiseAND(F.col("prefix")) != 0
     attempts, gone = tried.where(~stands_in), tried.where(stands_in).select("prefix", "row")
     step = ["part", "filter", "prefix"]
     removed = attempts.join(gone, ["prefix", "row"], "left_anti").groupBy(*step).agg(
-        F.count("*").alias("removed"), F.count_if("good").alias("good_lost"), F.count_if("toxic").alias("toxic_lost")
+        F.sum("n").alias("removed"),
+        F.sum(F.when(F.col("good"), F.col("n"))).alias("good_lost"),
+        F.sum(F.when(F.col("toxic"), F.col("n"))).alias("toxic_lost"),
     )
-    redundant = attempts.join(gone, ["prefix", "row"], "left_semi").groupBy(*step).agg(F.count("*").alias("redundant"))
+    redundant = attempts.join(gone, ["prefix", "row"], "left_semi").groupBy(*step).agg(F.sum("n").alias("redundant"))
 
-    orders = F.explode(F.array(*[F.lit("".join(p)) for p in permutations(filters)])).alias("filter_order")
+    orders = each("".join(p) for p in permutations(filters)).alias("filter_order")
     steps = sizes.select("part", "n", orders).select("*", F.posexplode(F.split("filter_order", "")).alias("step", "filter"))
     before = Window.partitionBy("part", "filter_order").orderBy("step")
     steps = steps.withColumn("prefix", F.coalesce(F.sum(of(F.col("filter"))).over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int"))

@@ -58,3 +58,20 @@ def test_repeated_rows_count_each_for_itself_and_empty_tables_give_no_rows(spark
     first = filter_audit.audit_filters(docs, labels).where("filter_order = 'EABCD'").orderBy("step").collect()
     assert [r.removed for r in first] == [1, 2, 0, 0, 0] and first[-1].kept == 0
     assert filter_audit.audit_filters(docs.limit(0), labels).count() == 0
+
+
+def test_joins_take_one_row_for_all_that_fail_the_same_filters(spark):
+    rows = [(f"{i}", "a", i % 2 == 0, False, bit) for i in range(100) for bit in (1, 4)]
+    rows += [("twice", "a", True, False, bit) for bit in (1, 4)] * 2 + [("0", "b", True, False, 2)]
+    found = filter_audit.one_for_all(spark.createDataFrame(rows, "row string, part string, good boolean, toxic boolean, bit int"))
+    assert sorted((r.part, r.good, r.fails, r.n) for r in found.collect()) == [("a", False, 5, 50), ("a", True, 5, 52), ("b", True, 2, 1)]
+
+
+def test_rows_without_ids_and_repeated_ids_are_audited_like_others(spark):
+    docs = [(None, "same", "a", ""), (None, "same", "a", ""), (None, "same", None, ""), (1, "same", "a", ""), (1, "same", "b", ""), (1, "other", "a", ""), (2, None, "a", ""), (3, "", "a", "")]
+    labels = [(1, 0, 1), (1, 1, 0), (None, 1, 1), (3, None, None)]
+    found = filter_audit.audit_filters(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    first = {r.part: (r.kept, r.removed, r.redundant, r.good_lost, r.toxic_lost) for r in found.where("filter_order = 'EABCD' and step = 1").collect()}
+    assert first == {"a": (4, 2, 0, 1, 1), "b": (0, 1, 0, 1, 1), "": (1, 0, 0, 0, 0)}
+    second = {r.part: (r.kept, r.removed, r.redundant, r.good_lost, r.toxic_lost) for r in found.where("filter_order = 'EABCD' and step = 2").collect()}
+    assert second == {"a": (0, 4, 2, 1, 1), "b": (0, 0, 1, 0, 0), "": (0, 1, 0, 0, 0)}
