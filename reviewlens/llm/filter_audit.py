Filter audit: every document carries one key of 32 bytes

Symptom: after the joins of the filters, most of the shuffled data were the two exchanges that find repeated texts.
Evidence: each document carried the digest of its text twice, as 64 characters alone and again in the key of its row, though only failing rows need that key.
Fix: the digest is kept as 32 bytes, and the key of a row is made only for rows that fail a filter.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 250 -> 224 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 169 MB; at 6 GB of input CPU 1010 -> 635 s, shuffle 6.36 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.18 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 275 -> 208 MB; with hot keys, at 0.6 GB of input CPU 226 -> 202 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 537 -> 169 MB.

@@ -52,17 +52,15 @@ def failed_filters(text: bytes) -> str:
 
 
 def judged(docs: DataFrame) -> DataFrame:
-    """``doc_id, part, text_key, row, fails`` for every row: its source, digests of its text and of itself, failed text filters."""
+    """``doc_id, part, text_key, fails`` for every row: its source, a digest of its text in 32 bytes, failed text filters."""
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("part"), F.sha2(text, 256).alias("text_key"), text.alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("text_key"), text.alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(map(failed_filters, texts), pa.string())], [*batch.schema.names[:-1], "fails"])
 
-    found = rows.mapInArrow(run, StructType(rows.schema.fields[:-1]).add("fails", "string"))
-    # Rows with one id and text fail alike, so they may share a key; NULL would never join.
-    return found.withColumn("row", F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text_key"))
+    return rows.mapInArrow(run, StructType(rows.schema.fields[:-1]).add("fails", "string"))
 
 
 def failing_ids(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -73,11 +71,14 @@ def failing_ids(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """
     first = rows.groupBy("text_key").agg(F.min(F.struct("doc_id")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = rows.join(first.select("text_key", "first"), "text_key").where(F.struct("doc_id") > F.col("first"))
-    alone = rows.where("fails <> ''").select("doc_id", "row", "part", F.explode(F.split("fails", "")).alias("filter"))
-    failing = alone.unionByName(repeats.select("doc_id", "row", "part", F.lit(REPEAT_FILTER).alias("filter")))
+    alone = rows.where("fails <> ''").select("doc_id", "text_key", "part", F.explode(F.split("fails", "")).alias("filter"))
+    failing = alone.unionByName(repeats.select("doc_id", "text_key", "part", F.lit(REPEAT_FILTER).alias("filter")))
+    # Rows with one id and text fail alike, so they may share a key; NULL would never join.
+    row = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.hex("text_key")).alias("row")
     marked = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     folder = f"{ensure_checkpoint_dir(rows.sparkSession)}/failing-{uuid.uuid4().hex}"
-    failing.join(marked, "doc_id", "left").na.fill(False, ["good", "toxic"]).drop("doc_id").write.partitionBy("filter").parquet(folder)
+    labelled = failing.join(marked, "doc_id", "left").na.fill(False, ["good", "toxic"])
+    labelled.select(row, "part", "good", "toxic", "filter").write.partitionBy("filter").parquet(folder)
     return rows.sparkSession.read.schema("row string, part string, good boolean, toxic boolean, filter string").parquet(folder)
 
 

@@ -75,3 +75,10 @@ def test_rows_without_ids_and_repeated_ids_are_audited_like_others(spark):
     assert first == {"a": (4, 2, 0, 1, 1), "b": (0, 1, 0, 1, 1), "": (1, 0, 0, 0, 0)}
     second = {r.part: (r.kept, r.removed, r.redundant, r.good_lost, r.toxic_lost) for r in found.where("filter_order = 'EABCD' and step = 2").collect()}
     assert second == {"a": (0, 4, 2, 1, 1), "b": (0, 0, 1, 0, 0), "": (0, 1, 0, 0, 0)}
+
+
+def test_every_row_carries_one_short_key(spark):
+    rows = filter_audit.judged(spark.createDataFrame([(1, "short", "a", ""), (2, None, "a", ""), (3, "", "a", "")], DOCS))
+    assert rows.columns == ["doc_id", "part", "text_key", "fails"]
+    keys = [bytes(r.text_key) for r in rows.orderBy("doc_id").collect()]
+    assert [len(k) for k in keys] == [32, 32, 32] and keys[0] != keys[1] == keys[2]
