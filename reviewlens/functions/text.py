stream_label_reviews: cleaning looks characters up instead of trying ranges

Symptom: the labelling stream, and every other job that cleans review texts, spent most of its CPU time in the steps that clean and score them.
Evidence: stack samples of busy tasks were mostly in Java's regular expressions, which tried two ranges and the white-space class one after the other for every character.
Fix: the pattern lists the characters that stay one by one, so that Java looks each up in a table. The cleaned texts are the same.
Effect: at 1 GB of input CPU 644 -> 497 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3238 -> 1935 s, shuffle 9.95 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 20.43 -> 20.43 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 623 -> 489 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Characters that stay in cleaned text, each by itself: Java looks such a list up in a table, but
+#: tries ranges and classes of characters one after the other, for every character of a text.
+CLEAN_CHARACTERS = string.ascii_lowercase + string.digits + r" \t\n\x0B\f\r"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -17,7 +23,7 @@ def clean_text(c: Column | str) -> Column:
     accented letters vanish.
     """
     trimmed = F.trim(_col(c))
-    return F.regexp_replace(F.lower(trimmed), r"[^a-z0-9\s]", "")
+    return F.regexp_replace(F.lower(trimmed), f"[^{CLEAN_CHARACTERS}]", "")
 
 
 def has_clean_text(c: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from reviewlens.functions.scores import parse_score, rating_label
 from reviewlens.functions.text import clean_text, has_clean_text
 from reviewlens.operators.sentiment import label_reviews, rated_reviews, with_polarity
@@ -66,3 +68,12 @@ def test_a_text_is_cleaned_once(spark, data_root):
     cleanings = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(lower(trim(review_text")
     assert cleanings(rated_reviews(spark.read.parquet(f"{data_root}/sf0.001/book_reviews.parquet"), (1, 5))) == 1
     assert cleanings(train_sentiment_model(spark, f"{data_root}/sf0.001")) == 0
+
+
+def test_cleaning_looks_characters_up_and_keeps_the_same_ones(spark):
+    texts = [(None,), ("",), ("  ",), *((f"{chr(c)}x{chr(c)}",) for c in (*range(1, 0x2200), 0x3000, 0xFF21, 0x1D400, 0x1F600))]
+    df = spark.createDataFrame(texts, "t string")
+    by_class = F.regexp_replace(F.lower(F.trim("t")), r"[^a-z0-9\s]", "")
+    assert df.where(~clean_text("t").eqNullSafe(by_class)).isEmpty()
+    # Ranges and classes took most of the time of all jobs that clean texts.
+    assert "a-z" not in str(clean_text("t")) and "\\s" not in str(clean_text("t"))
